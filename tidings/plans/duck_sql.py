@@ -12,17 +12,20 @@ DUCK_TOKEN_PATTERN = r"(?:\p{L}+(?:['’.:]\p{L}+)*|\p{Nd}+(?:[.,;'’]\p{Nd}+)*
 DUCK_STOP_LIST = "[" + ", ".join(f"'{w}'" for w in STOP_WORDS) + "]"
 
 
+_PATTERN_LITERAL = "'" + DUCK_TOKEN_PATTERN.replace("'", "''") + "'"
+
+
 def duck_terms(field: str) -> str:
     """SQL expression: the distinct analysed terms of ``field``."""
     return (
-        f"list_distinct(list_filter(regexp_extract_all(lower({field}), '{DUCK_TOKEN_PATTERN}'), "
-        f"t -> NOT list_contains({DUCK_STOP_LIST}, t)))"
+        f"list_distinct(list_filter(regexp_extract_all(lower({field}), {_PATTERN_LITERAL}), "
+        f"lambda t: NOT list_contains({DUCK_STOP_LIST}, t)))"
     )
 
 
 def duck_tokens(field: str) -> str:
     """SQL expression: all tokens of ``field`` in order."""
-    return f"regexp_extract_all(lower({field}), '{DUCK_TOKEN_PATTERN}')"
+    return f"regexp_extract_all(lower({field}), {_PATTERN_LITERAL})"
 
 
 def duck_share(n: str = "n") -> str:

@@ -181,6 +181,6 @@ SELECT (pos - 1) // 10 + 1 AS page, pos, event_time, id_chat, id_message FROM r
 
 ANALYSED_TOKENS_SQL = f"""
 SELECT id_chat, id_message, {duck_tokens('text')} AS tokens,
-  list_filter({duck_tokens('text')}, t -> NOT list_contains({DUCK_STOP_LIST}, t)) AS content
+  list_filter({duck_tokens('text')}, lambda t: NOT list_contains({DUCK_STOP_LIST}, t)) AS content
 FROM message_index
 """

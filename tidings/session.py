@@ -62,3 +62,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder; runs never share a folder."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers that run its pandas UDFs.
+
+    The package is zipped once per application into the shared folder and added with ``addPyFile``, so
+    executors of a cluster receive it through Spark's file distribution.
+    """
+    import importlib.util
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target_dir = os.path.join(shared_dir(spark), "pyfiles", app)
+    if "://" in target_dir and not target_dir.startswith("file:"):
+        target_dir = tempfile.mkdtemp(prefix="tidings-pyfiles-")
+    os.makedirs(target_dir.replace("file:", ""), exist_ok=True)
+    archive = os.path.join(target_dir.replace("file:", ""), "tidings.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("tidings", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+    assert importlib.util.find_spec("tidings") is not None

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators.replies import MAX_FAILURES, order_for_delivery
 from tidings.schemas import REPLY_ATTEMPT_SCHEMA
+from tidings.session import ship_package
 
 TRANSIENT_ERRORS = (429, 500, 502, 503, 504)
 
@@ -124,6 +125,7 @@ def deliver(
 
     The result is lazy; write it to the ledger exactly once, since evaluating it sends the replies.
     """
+    ship_package(feed.sparkSession)
     if "failures" not in feed.columns:
         feed = feed.withColumn("failures", F.lit(0).cast("bigint"))
     ordered = order_for_delivery(feed.select("chat_id", "reply_to_message_id", "text", "seq", "failures"))
