@@ -146,3 +146,26 @@ def test_group_counts_by_brute_force(spark):
         if c is not None:
             brute[c] += 1
     assert {r["chat"]: r["n"] for r in count_top_k(df, "chat", 10).collect()} == dict(brute)
+
+
+def test_nested_top_k_large_key_sets(spark):
+    rnd = random.Random(17)
+    rows = [(rnd.randint(0, 60), rnd.randint(0, 80), rnd.randint(0, 3)) for _ in range(4000)]
+    df = spark.createDataFrame(rows, "x int, y int, z int")
+    got = nested_top_k(df, ["x", "y", "z"], 40, F.count(F.lit(1)), score_name="n").collect()
+    assert sorted((tuple(r) for r in got), key=repr) == brute_nested_counts(rows, ["x", "y", "z"], 40)
+
+
+def test_nested_top_k_keeps_the_repeated_autumn_hour_apart(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
+    try:
+        first = dt.datetime(2024, 10, 27, 0, 30, tzinfo=dt.timezone.utc)
+        second = dt.datetime(2024, 10, 27, 1, 30, tzinfo=dt.timezone.utc)
+        rows = [(first, "a"), (first, "a"), (second, "b")]
+        df = spark.createDataFrame(rows, "event_time timestamp, chat string")
+        got = nested_top_k(df, ["event_time", "chat"], 10, F.count(F.lit(1)), score_name="n")
+        got = got.select(F.unix_seconds("event_time").alias("s"), "chat", "n").collect()
+        assert sorted(tuple(r) for r in got) == [(int(first.timestamp()), "a", 2), (int(second.timestamp()), "b", 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

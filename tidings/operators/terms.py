@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import analysed_terms, content_tokens, word_tokens
-from tidings.operators.topk import count_top_k, top_k, with_font_weight
+from tidings.operators.topk import count_top_k, restrict_to_keys, top_k, with_font_weight
 
 
 def term_rows(df: DataFrame, field: str, keep: Sequence[str] = ("id_chat", "id_message")) -> DataFrame:
@@ -44,11 +44,13 @@ def word_cloud(df: DataFrame, field: str = "Summary", k: int = 40) -> DataFrame:
 def top_terms_per_group(df: DataFrame, group: str, field: str, k_groups: int = 10, k_terms: int = 10) -> DataFrame:
     """For the ``k_groups`` busiest non-null ``group`` values, their ``k_terms`` most frequent terms.
 
-    Output ``group, <group>_n, term, n``. The surviving groups (at most ``k_groups``) are broadcast to cut
-    the rows before terms are exploded; terms are ranked within a group by a limited window.
+    Output ``group, <group>_n, term, n``. The surviving groups (at most ``k_groups`` rows) are collected once
+    and restrict the rows before terms are exploded; terms are ranked within a group by a limited window.
     """
-    groups = count_top_k(df, group, k_groups, name=f"{group}_n")
-    rows = df.join(F.broadcast(groups.select(group)), on=group, how="left_semi")
+    spark = df.sparkSession
+    top = count_top_k(df, group, k_groups, name=f"{group}_n")
+    groups = spark.createDataFrame(top.collect(), top.schema)
+    rows = restrict_to_keys(df, groups, [group], k_groups)
     counts = term_rows(rows, field, keep=(group,)).groupBy(group, "term").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(group).orderBy(F.desc("n"), F.asc("term"))
     best = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k_terms).drop("_r")

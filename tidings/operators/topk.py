@@ -4,9 +4,9 @@ Every bucket is ranked by its metric, largest first (null metrics last), ties by
 ascending; null bucket values and buckets outside the top k vanish.
 
 Nested top-k works level by level. Level 1 ranks over all rows (``TakeOrderedAndProject``). Each deeper
-level aggregates only the rows under surviving parents (a semi join on at most ``k**depth`` keys, broadcast
-while that bound is small) and ranks children within their parent with ``row_number() <= k``, which Spark
-plans as a partial ``WindowGroupLimit`` before the shuffle. A parent's metric counts rows whose deeper
+level aggregates only the rows under surviving parents (at most ``k**depth`` keys, materialised once per
+level, see :func:`restrict_to_keys`) and ranks children within their parent with ``row_number() <= k``,
+which Spark plans as a partial ``WindowGroupLimit`` before the shuffle. A parent's metric counts rows whose deeper
 fields are null, so this is not a flat multi-key top-k.
 """
 
@@ -16,8 +16,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Most keys a semi join broadcasts, and the most rows a broadcast side may hold.
+from tidings.session import ensure_checkpoint_dir
+
+# Most surviving keys of a nested top-k level that are collected and broadcast; larger sets are joined.
 BROADCAST_KEY_LIMIT = 1000
 
 
@@ -41,8 +44,7 @@ def with_share(df: DataFrame, n: str = "n", name: str = "pct") -> DataFrame:
 
     Meant for the k rows of a top-k, so the global window is tiny.
     """
-    total = F.sum(n).over(Window.partitionBy())
-    hundredths = F.floor((F.col(n) * 20000 + total) / (total * 2))
+    hundredths = F.expr(f"(`{n}` * 20000 + sum(`{n}`) OVER ()) div (2 * sum(`{n}`) OVER ())")
     return df.withColumn(name, (hundredths / F.lit(100.0)).cast("double"))
 
 
@@ -54,10 +56,34 @@ def with_font_weight(df: DataFrame, n: str = "n", name: str = "weight", low: flo
     return df.withColumn(name, F.when(hi == lo, F.lit((low + high) / 2)).otherwise(scaled).cast("double"))
 
 
-def semi_join_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], max_keys: int) -> DataFrame:
-    """Rows whose ``on`` values appear in ``keys``; broadcast ``keys`` when ``max_keys`` bounds it small."""
-    side = F.broadcast(keys) if max_keys <= BROADCAST_KEY_LIMIT else keys
-    return rows.join(side, on=list(on), how="left_semi")
+def restrict_to_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], max_keys: int) -> DataFrame:
+    """Rows whose ``on`` values appear in ``keys``, a DataFrame known to hold at most ``max_keys`` rows.
+
+    Small key sets (at most :data:`BROADCAST_KEY_LIMIT`) are collected once: they become per-column ``IN``
+    filters that reach the Parquet scan (row groups without a surviving value are skipped) plus an exact
+    broadcast semi join on an in-memory copy, so the plan that produced them is not re-run. Larger key sets
+    are checkpointed to the shared folder and joined without a broadcast.
+    """
+    spark = rows.sparkSession
+    on = list(on)
+    if max_keys > BROADCAST_KEY_LIMIT:
+        ensure_checkpoint_dir(spark)
+        return rows.join(keys.select(*on).checkpoint(eager=True), on=on, how="left_semi")
+    types = {f.name: f.dataType for f in keys.schema.fields}
+    timestamps = [c for c in on if isinstance(types[c], (T.TimestampType, T.TimestampNTZType))]
+    encoded = keys.select(*[F.unix_micros(c).alias(c) if c in timestamps else F.col(c) for c in on])
+    found = encoded.collect()
+    local = spark.createDataFrame(found, encoded.schema).select(
+        *[F.timestamp_micros(c).alias(c) if c in timestamps else F.col(c) for c in on]
+    )
+    restricted = rows
+    for i, c in enumerate(on):
+        values = sorted({r[i] for r in found})
+        literals = [F.timestamp_micros(F.lit(v)) if c in timestamps else F.lit(v) for v in values]
+        restricted = restricted.where(F.col(c).isin(*literals)) if literals else restricted.where(F.lit(False))
+    if len(on) == 1:
+        return restricted
+    return restricted.join(F.broadcast(local), on=on, how="left_semi")
 
 
 def nested_top_k(
@@ -87,5 +113,5 @@ def nested_top_k(
             w = Window.partitionBy(*path[:-1]).orderBy(*rank_order(score_name, level))
             ranked = buckets.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
         if not last:
-            rows = semi_join_keys(rows, ranked.select(*path), path, k**depth)
+            rows = restrict_to_keys(rows, ranked, path, k**depth)
     return ranked
