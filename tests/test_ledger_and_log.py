@@ -158,3 +158,20 @@ def test_upsert_prefers_log_rows_and_keeps_unkeyed_rows(spark):
     keyed = {(r["id_chat"], r["id_message"]): r["Summary"] for r in merged if r["id_chat"] is not None and r["id_message"] is not None}
     assert keyed == {(1, 1): "new-late", (1, 2): "keep"}
     assert sorted(r["Summary"] for r in merged if r["id_chat"] is None or r["id_message"] is None) == ["n", "u"]
+
+
+def test_reply_latency_per_chat(spark):
+    from tidings.operators.replies import reply_latency
+
+    index = spark.createDataFrame(
+        [index_row(1, 1, 0), index_row(1, 1, 50), index_row(1, 2, 10), index_row(2, 1, 0), index_row(1, 3, 0)], INDEX_SCHEMA
+    )
+    attempts = spark.createDataFrame(
+        [attempt(1, 1, 1, 30, False, 429), attempt(2, 1, 1, 60, True), attempt(3, 1, 1, 90, True),
+         attempt(4, 1, 2, 40, True), attempt(5, 2, 1, 5, False, 403)],
+        REPLY_ATTEMPT_SCHEMA,
+    )
+    got = {r["chat_id"]: r for r in reply_latency(index, attempts).collect()}
+    assert set(got) == {1}
+    assert got[1]["delivered"] == 2 and got[1]["mean_latency_seconds"] == 45.0
+    assert got[1]["max_latency_seconds"] == 60.0 and got[1]["p50_latency_seconds"] == 30.0

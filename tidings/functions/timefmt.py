@@ -78,3 +78,15 @@ def zone_month_bounds(year: int, month: int, zone: str = DISPLAY_ZONE) -> tuple[
     start = _dt.datetime(year, month, 1, tzinfo=tz)
     end = _dt.datetime(year + (month == 12), month % 12 + 1, 1, tzinfo=tz)
     return start.astimezone(_dt.timezone.utc), end.astimezone(_dt.timezone.utc)
+
+
+def local_hour(ts: Column, zone: str = DISPLAY_ZONE) -> Column:
+    """Hour of day (0-23) of ``ts`` in ``zone``."""
+    local = F.unix_seconds(F.from_utc_timestamp(ts, zone))
+    return F.floor(F.pmod(local, F.lit(_DAY)) / 3600).cast("int")
+
+
+def local_iso_weekday(ts: Column, zone: str = DISPLAY_ZONE) -> Column:
+    """ISO weekday (1 = Monday ... 7 = Sunday) of ``ts`` in ``zone``; 1970-01-01 was a Thursday."""
+    local = F.unix_seconds(F.from_utc_timestamp(ts, zone))
+    return (F.pmod(F.floor(local / F.lit(_DAY)) + 3, F.lit(7)) + 1).cast("int")

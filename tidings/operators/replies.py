@@ -122,3 +122,22 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
     """The row with the greatest ``order`` per ``key`` (window-free: one ``max_by`` per key)."""
     best = F.max_by(F.struct(*df.columns), F.struct(*order))
     return df.groupBy(*key).agg(best.alias("_row")).select("_row.*")
+
+
+def reply_latency(index: DataFrame, attempts: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per chat: replies delivered and seconds from a message's earliest event time to its first success.
+
+    Percentiles are ``percentile_approx`` (a mergeable sketch of bounded size per chat, rank error about
+    ``1/accuracy``), so a chat holding most messages never gathers all its latencies in one place.
+    """
+    firsts = attempts.where(F.col("ok")).groupBy(*REPLY_KEY).agg(F.min("attempted_at").alias("first_ok_at"))
+    keys = index_reply_candidates(index).select(*REPLY_KEY, "event_time")
+    latency = (F.unix_micros("first_ok_at") - F.unix_micros("event_time")) / F.lit(1e6)
+    joined = keys.join(firsts, REPLY_KEY).select("chat_id", latency.alias("latency"))
+    return joined.groupBy("chat_id").agg(
+        F.count(F.lit(1)).alias("delivered"),
+        F.avg("latency").alias("mean_latency_seconds"),
+        F.percentile_approx("latency", 0.5, accuracy).alias("p50_latency_seconds"),
+        F.percentile_approx("latency", 0.9, accuracy).alias("p90_latency_seconds"),
+        F.max("latency").alias("max_latency_seconds"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.timefmt import zone_month_bounds
+from tidings.functions.timefmt import local_hour, local_iso_weekday, zone_month_bounds
 from tidings.operators.terms import approx_top_terms, top_terms, top_terms_per_group, word_cloud
 from tidings.operators.topk import count_top_k, nested_top_k, top_k, with_share
 from tidings.plans.duck_sql import (
@@ -220,3 +220,18 @@ c AS (
 )
 SELECT c.chat, chats.chat_n, c.term, c.n FROM c JOIN chats USING (chat) WHERE rk <= 10
 """
+
+
+def hourly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages per Rome weekday (1 = Monday) and hour of day: when the chats are busiest."""
+    index = read_index(spark, base_dir).where(F.col("event_time").isNotNull())
+    return index.groupBy(
+        local_iso_weekday(F.col("event_time")).alias("weekday"), local_hour(F.col("event_time")).alias("hour")
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+HOURLY_ACTIVITY_SQL = """
+SELECT CAST(isodow(timezone('Europe/Rome', event_time)) AS INTEGER) AS weekday,
+       CAST(hour(timezone('Europe/Rome', event_time)) AS INTEGER) AS hour, count(*) AS n
+FROM message_index WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""

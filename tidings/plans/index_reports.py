@@ -184,3 +184,26 @@ SELECT id_chat, id_message, {duck_tokens('text')} AS tokens,
   list_filter({duck_tokens('text')}, lambda t: NOT list_contains({DUCK_STOP_LIST}, t)) AS content
 FROM message_index
 """
+
+
+def summary_compression_per_chat(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per chat id: mean text and summary length, and total summary length over total text length for rows
+    with both lengths and some text - above 1 where summaries are longer than the messages."""
+    index = read_index(spark, base_dir).where(F.col("id_chat").isNotNull())
+    both = (F.col("text_length") > 0) & F.col("summary_length").isNotNull()
+    return index.groupBy("id_chat").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("text_length").alias("avg_text_length"),
+        F.avg("summary_length").alias("avg_summary_length"),
+        F.try_divide(
+            F.sum(F.when(both, F.col("summary_length"))), F.sum(F.when(both, F.col("text_length")))
+        ).cast("double").alias("compression"),
+    )
+
+
+SUMMARY_COMPRESSION_PER_CHAT_SQL = """
+SELECT id_chat, count(*) AS n, avg(text_length) AS avg_text_length, avg(summary_length) AS avg_summary_length,
+       CAST(sum(summary_length) FILTER (WHERE text_length > 0 AND summary_length IS NOT NULL) AS DOUBLE)
+         / sum(text_length) FILTER (WHERE text_length > 0 AND summary_length IS NOT NULL) AS compression
+FROM message_index WHERE id_chat IS NOT NULL GROUP BY id_chat
+"""

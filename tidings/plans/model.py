@@ -28,7 +28,7 @@ def summarise_messages_model(spark: SparkSession, base_dir: str) -> DataFrame:
     else:
         summarizer, name = ExtractiveSummarizer(), "extractive"
     summary = summarizer.summarize(F.col("text"))
-    return index.select(
+    return summarizer.prepare(index).select(
         "id_chat",
         "id_message",
         "text",

@@ -12,6 +12,7 @@ from tidings.operators.replies import (
     dead_letters,
     delivery_status,
     reply_feed as owed_reply_feed,
+    reply_latency,
 )
 from tidings.session import run_dir
 from tidings.sinks.replies import DryRunSender, ReplySender, deliver
@@ -116,3 +117,8 @@ def deliver_replies(spark: SparkSession, base_dir: str, sender_factory: type[Rep
     return deliver_owed_replies(
         spark, read_index(spark, base_dir), read_table(spark, base_dir, "reply_attempts"), ledger, sender_factory
     ).orderBy(F.col("chat_id"), F.col("attempted_at"))
+
+
+def reply_latency_per_chat(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per chat: delivered replies and how long after the message the first successful reply went out."""
+    return reply_latency(read_index(spark, base_dir), read_table(spark, base_dir, "reply_attempts"))
