@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from tidings.schemas import MESSAGE_SCHEMA
 
-_CORRUPT = "_corrupt_record"
+CORRUPT_FIELD = "_corrupt_record"
+_CORRUPT = CORRUPT_FIELD
 _PARSE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
@@ -21,9 +22,19 @@ def decode_payload(value: Column) -> Column:
     return value.cast("string")
 
 
+def parse_message_raw(text: Column) -> Column:
+    """The permissive parse as one struct: the six fields plus ``_corrupt_record`` (see :func:`corrupt_flag`)."""
+    return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+
+
+def corrupt_flag(corrupt_record: Column, text: Column) -> Column:
+    """``corrupt`` from the parser's corrupt-record field; the JSON literal ``null`` is an empty record."""
+    return F.coalesce(corrupt_record.isNotNull() & (F.trim(text) != F.lit("null")), F.lit(False))
+
+
 def parse_message(text: Column) -> Column:
     """Parse a JSON message against the six-field schema; returns a struct with the fields and ``corrupt``."""
-    m = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    m = parse_message_raw(text)
     corrupt = m.getField(_CORRUPT).isNotNull() & (F.trim(text) != F.lit("null"))
     return F.struct(
         m.getField("id_message").alias("id_message"),

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidings.session import ensure_checkpoint_dir
+
 # Offsets per block of the two-level running maximum.
 OFFSET_BLOCK = 1 << 20
 
@@ -16,15 +18,19 @@ OFFSET_BLOCK = 1 << 20
 def out_of_order(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Records whose ``event_time`` is earlier than the latest one seen before them in their partition.
 
-    ``records`` has ``partition, offset, event_time`` (plus anything else, kept). The running maximum is
+    ``records`` has ``partition, offset, event_time`` (plus anything else, kept; select only what you need,
+    since the windowed rows are checkpointed). The running maximum is
     computed in two levels: within blocks of ``block`` consecutive offsets (a window per block, so no task
     holds more than one block), and across blocks from the per-block maxima (one small row per block).
     ``max_before`` = greatest earlier ``event_time``; null times neither appear nor count.
     """
     timed = records.where(F.col("event_time").isNotNull()).withColumn("_block", F.floor(F.col("offset") / block))
     within = Window.partitionBy("partition", "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    local = timed.withColumn("_local_max", F.max("event_time").over(within))
-    block_max = timed.groupBy("partition", "_block").agg(F.max("event_time").alias("_block_max"))
+    ensure_checkpoint_dir(records.sparkSession)
+    # The windowed rows are narrow; checkpointing them lets both branches below read them without parsing
+    # the records upstream a second time.
+    local = timed.withColumn("_local_max", F.max("event_time").over(within)).checkpoint(eager=True)
+    block_max = local.groupBy("partition", "_block").agg(F.max("event_time").alias("_block_max"))
     earlier = Window.partitionBy("partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select("partition", "_block", F.max("_block_max").over(earlier).alias("_carry"))
     joined = local.join(carried, ["partition", "_block"])
