@@ -169,3 +169,21 @@ def test_nested_top_k_keeps_the_repeated_autumn_hour_apart(spark):
         assert sorted(tuple(r) for r in got) == [(int(first.timestamp()), "a", 2), (int(second.timestamp()), "b", 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_top_k_long_values_matches_exact(spark):
+    from tidings.operators.topk import top_k_long_values
+
+    rnd = random.Random(23)
+    texts = [f"text {i} " * rnd.randint(1, 30) for i in range(60)]
+    rows = [(rnd.choice(texts[: rnd.randint(1, 60)]), rnd.randint(1, 4)) for _ in range(3000)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "text string, id_chat int")
+    counts = Counter(t for t, _ in rows if t is not None)
+    chats = defaultdict(set)
+    for t, c in rows:
+        if t is not None:
+            chats[t].add(c)
+    for k, widths in ((10, (4, 32)), (5, (1,)), (60, (1,)), (80, (2,))):
+        expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        got = top_k_long_values(df, "text", k, [F.count_distinct("id_chat").alias("chats")], widths=widths).collect()
+        assert [(r["text"], r["n"], r["chats"]) for r in got] == [(t, n, len(chats[t])) for t, n in expected]

@@ -115,3 +115,41 @@ def nested_top_k(
         if not last:
             rows = restrict_to_keys(rows, ranked, path, k**depth)
     return ranked
+
+
+def top_k_long_values(
+    df: DataFrame,
+    key: str,
+    k: int,
+    aggs: Sequence[Column] = (),
+    name: str = "n",
+    widths: Sequence[int] = (4, 32, 256),
+) -> DataFrame:
+    """Exact top ``k`` values of a long string column by row count, without shuffling every value.
+
+    Rows are first counted per ``(xxhash64(value), length)`` - twelve bytes a row instead of the value. A
+    hash group's count is at least the count of any value in it, so after exact counts for the values in the
+    leading ``w * k`` groups, any value outside them occurs at most as often as the next group. When the k-th
+    exact count beats that bound the answer is certified; otherwise ``w`` grows, and past the last width the
+    values are counted exactly in one pass. ``aggs`` are extra aggregates computed for the kept values.
+    """
+    spark = df.sparkSession
+    rows = df.where(F.col(key).isNotNull()).withColumn("_h", F.xxhash64(key)).withColumn("_len", F.length(key))
+    groups = rows.groupBy("_h", "_len").agg(F.count(F.lit(1)).alias("_n"))
+    ranked_groups = groups.orderBy(F.desc("_n"), "_h", "_len")
+    for width in widths:
+        lead = ranked_groups.limit(width * k + 1).collect()
+        candidates = lead[: width * k]
+        bound = lead[-1]["_n"] if len(lead) > width * k else 0
+        keys = spark.createDataFrame(candidates, "_h bigint, _len int, _n bigint").select("_h", "_len")
+        exact = (
+            rows.join(F.broadcast(keys), ["_h", "_len"], "left_semi")
+            .groupBy(key)
+            .agg(F.count(F.lit(1)).alias(name), *aggs)
+        )
+        best = top_k(exact, key, name, k).collect()
+        if len(best) < k and bound == 0:
+            return spark.createDataFrame(best, exact.schema)
+        if len(best) == k and best[-1][name] > bound:
+            return spark.createDataFrame(best, exact.schema)
+    return top_k(rows.groupBy(key).agg(F.count(F.lit(1)).alias(name), *aggs), key, name, k)

@@ -12,7 +12,7 @@ from tidings.functions.timefmt import local_date
 from tidings.operators.ingest import encode_index_rows
 from tidings.operators.paging import page_after, page_through
 from tidings.operators.terms import term_rows, token_lists
-from tidings.operators.topk import top_k
+from tidings.operators.topk import top_k, top_k_long_values
 from tidings.plans.dashboard import in_time_range
 from tidings.plans.duck_sql import DUCK_STOP_LIST, duck_terms, duck_tokens
 from tidings.schemas import INDEX_COLUMNS
@@ -104,10 +104,12 @@ FROM message_index WHERE event_time IS NOT NULL AND id_chat IS NOT NULL GROUP BY
 
 
 def top_repeated_texts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 10 exact texts stored most often, with the number of chats they appear in."""
+    """The 10 exact texts stored most often, with the number of chats they appear in.
+
+    Texts are ranked through their hashes first, so only the leading candidates are shuffled whole.
+    """
     index = read_index(spark, base_dir).where(F.col("text").isNotNull() & (F.col("text") != ""))
-    counts = index.groupBy("text").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id_chat").alias("chats"))
-    return top_k(counts, "text", "n", 10)
+    return top_k_long_values(index.select("text", "id_chat"), "text", 10, [F.count_distinct("id_chat").alias("chats")])
 
 
 TOP_REPEATED_TEXTS_SQL = """
