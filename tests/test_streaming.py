@@ -146,3 +146,35 @@ def test_term_counts_by_date_sum_to_panel(spark, parts, sf0001, scratch_dir):
     from tidings.operators.terms import top_terms
 
     assert rows(top) == rows(top_terms(index, "Summary", 20))
+
+
+class CountingSender:
+    """Made-up platform for the test: accepts every reply except chat -1003000000014, which it forbids."""
+
+    def send(self, chat_id, reply_to_message_id, text):
+        from tidings.sinks.replies import SendResult
+
+        if chat_id == -1003000000014:
+            return SendResult(False, 403, "forbidden")
+        return SendResult(True)
+
+
+def test_outbox_delivery_never_resends(spark, parts, scratch_dir):
+    from tidings.streaming.delivery import read_ledger, start_reply_delivery
+
+    out = f"{scratch_dir}/outbox"
+    run(start_outbox(index_stream(spark, str(parts / "index-a")), out, f"{scratch_dir}/outbox-ckpt"))
+    outbox_schema = spark.read.parquet(out).schema
+    ledger = f"{scratch_dir}/ledger"
+    for _ in range(2):
+        stream = spark.readStream.schema(outbox_schema).parquet(out)
+        run(start_reply_delivery(stream, ledger, f"{scratch_dir}/delivery-ckpt", CountingSender, backoff_seconds=0.0))
+    # A new delivery query over the same outbox (fresh checkpoint) must not resend delivered replies.
+    stream = spark.readStream.schema(outbox_schema).parquet(out)
+    run(start_reply_delivery(stream, ledger, f"{scratch_dir}/delivery-ckpt-2", CountingSender, backoff_seconds=0.0))
+    attempts = read_ledger(spark, ledger)
+    sends = attempts.where("ok").groupBy("chat_id", "reply_to_message_id").count()
+    assert sends.where("count > 1").count() == 0
+    assert sends.count() == spark.read.parquet(out).where("chat_id <> -1003000000014").count()
+    failed = attempts.where("not ok").groupBy("chat_id", "reply_to_message_id").count()
+    assert failed.count() > 0 and failed.where("count <> 2").count() == 0

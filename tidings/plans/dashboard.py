@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.operators.aggregates import filter_time_range
 from tidings.functions.timefmt import local_hour, local_iso_weekday, zone_month_bounds
 from tidings.operators.terms import approx_top_terms, top_terms, top_terms_per_group, word_cloud
 from tidings.operators.topk import count_top_k, nested_top_k, top_k, with_share
@@ -33,7 +34,7 @@ SUMMARY_TABLE_LEVELS = ["event_time", "chat", "id_message", "text", "Summary"]
 def in_time_range(index: DataFrame, year: int = PICKER_YEAR, month: int = PICKER_MONTH) -> DataFrame:
     """Index rows whose ``event_time`` falls in the Rome calendar month (a pushed-down range filter)."""
     start, end = zone_month_bounds(year, month)
-    return index.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
+    return filter_time_range(index, start, end)
 
 
 def _picker_where() -> str:

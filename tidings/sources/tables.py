@@ -6,6 +6,8 @@ Streams use the Parquet file source with a fixed schema; ``max_files`` bounds ea
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,8 +45,13 @@ def read_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scan_messages(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read several index locations as one table (the ``messages*`` view of the dashboards)."""
-    return spark.read.schema(INDEX_SCHEMA).parquet(*paths).select(*INDEX_COLUMNS)
+    """Read several index locations as one table (the ``messages*`` view of the dashboards).
+
+    Each location is read on its own (each may carry its own partition folders) and the index columns are
+    unioned; filters and column pruning still reach every scan.
+    """
+    frames = [spark.read.parquet(p).select(*[F.col(c).cast(INDEX_SCHEMA[c].dataType) for c in INDEX_COLUMNS]) for p in paths]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def stream_table(
