@@ -110,26 +110,27 @@ def test_outbox_emits_each_key_once(spark, parts, scratch_dir):
 
 
 @pytest.mark.parametrize(
-    "partial,panel,batch_fn,cols",
+    "partial,panel,batch_fn,cols,measures",
     [
-        (panels.summary_term_partials, panels.term_panel(20), dashboard.summary_term_frequency, ["term", "n"]),
-        (panels.chat_partials, panels.group_activity_panel, dashboard.group_activity, ["chat", "n", "pct"]),
-        (panels.summary_term_partials, panels.word_cloud_panel(40), dashboard.word_cloud_40, ["term", "n", "weight"]),
-        (panels.summary_leaf_partials, panels.summary_table_panel, dashboard.summary_table, None),
-        (panels.length_partials, panels.length_comparison_panel, dashboard.length_comparison, None),
+        (panels.summary_term_partials, panels.term_panel(20), dashboard.summary_term_frequency, ["term", "n"], ("n",)),
+        (panels.chat_partials, panels.group_activity_panel, dashboard.group_activity, ["chat", "n", "pct"], ("n",)),
+        (panels.summary_term_partials, panels.word_cloud_panel(40), dashboard.word_cloud_40, ["term", "n", "weight"], ("n",)),
+        (panels.summary_leaf_partials, panels.summary_table_panel, dashboard.summary_table, None, ("n",)),
+        (panels.length_partials, panels.length_comparison_panel, dashboard.length_comparison, None, panels.LENGTH_MEASURES),
     ],
 )
-def test_live_panels_equal_batch_after_restart(spark, parts, sf0001, scratch_dir, partial, panel, batch_fn, cols):
+def test_live_panels_equal_batch_after_restart(spark, parts, sf0001, scratch_dir, partial, panel, batch_fn, cols, measures):
     src = f"{scratch_dir}/in"
     os.makedirs(src)
     names = sorted(os.listdir(parts / "index-b"))
     os.link(parts / "index-b" / names[0], os.path.join(src, names[0]))
     out, ckpt = f"{scratch_dir}/panel", f"{scratch_dir}/ckpt"
-    run(panels.start_partial_panel(index_stream(spark, src), partial, panel, out, ckpt))
+    run(panels.start_partial_panel(index_stream(spark, src), partial, panel, out, ckpt, measures=measures, compact_every=2))
     for n in names[1:]:
         os.link(parts / "index-b" / n, os.path.join(src, n))
-    q = run(panels.start_partial_panel(index_stream(spark, src), partial, panel, out, ckpt))
+    q = run(panels.start_partial_panel(index_stream(spark, src), partial, panel, out, ckpt, measures=measures, compact_every=2))
     assert len(q.recentProgress) >= 2
+    assert os.listdir(f"{out}/compacted")
     expected = batch_fn(spark, sf0001)
     cols = cols or expected.columns
     assert rows(panels.read_current_panel(spark, out), cols) == rows(expected, cols)

@@ -4,12 +4,13 @@ Every micro-batch is reduced to partial aggregates (term counts, chat counts, le
 written to ``partials/batch_id=<id>`` - a replayed batch overwrites its own partials, so restarts neither
 lose nor repeat counts. After each batch the panel is recomputed from the summed partials and written as
 ``panel/batch_id=<id>``; the newest one is current. Partials are far smaller than the index (one row per
-distinct key per batch), and ranked panels for any date range can be read from per-date partials.
+distinct key per batch), and ranked panels for any date range can be read from per-date partials. Periodic
+compaction keeps each refresh from re-reading every batch ever written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,29 +29,72 @@ def start_partial_panel(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
+    measures: Sequence[str] = ("n",),
+    compact_every: int = 50,
 ) -> StreamingQuery:
-    """Run ``partial`` on every micro-batch and refresh ``panel`` from all partials after it."""
+    """Run ``partial`` on every micro-batch and refresh ``panel`` from all partials after it.
+
+    ``measures`` are the additive columns of the partials (the others are keys). Every ``compact_every``
+    batches the partials so far are summed into ``compacted/upto=<batch>``, so a refresh reads one compacted
+    snapshot plus at most ``compact_every`` recent partials instead of every batch ever written.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         partial(batch).write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            totals = read_totals(spark, out_dir, measures, upto=batch_id)
+            totals.write.mode("overwrite").parquet(f"{out_dir}/compacted/upto={batch_id}")
         if panel is not None:
-            summed = spark.read.parquet(f"{out_dir}/partials")
-            panel(summed).write.mode("overwrite").parquet(f"{out_dir}/panel/batch_id={batch_id}")
+            current = read_totals(spark, out_dir, measures, upto=batch_id)
+            panel(current).write.mode("overwrite").parquet(f"{out_dir}/panel/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_partials(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/partials").drop("batch_id")
+def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``N`` of the ``<prefix>=N`` sub-folders of ``folder`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
+def read_totals(spark: SparkSession, out_dir: str, measures: Sequence[str] = ("n",), upto: int | None = None) -> DataFrame:
+    """Partials summed per key up to batch ``upto``: the newest compacted snapshot plus later partials."""
+    done = [b for b in _batch_ids(spark, f"{out_dir}/compacted", "upto") if upto is None or b <= upto]
+    partials = spark.read.parquet(f"{out_dir}/partials")
+    newer = partials
+    if upto is not None:
+        newer = newer.where(F.col("batch_id") <= upto)
+    frames = []
+    if done:
+        base = max(done)
+        frames.append(spark.read.parquet(f"{out_dir}/compacted/upto={base}"))
+        newer = newer.where(F.col("batch_id") > base)
+    frames.append(newer.drop("batch_id"))
+    rows = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    keys = [c for c in rows.columns if c not in measures]
+    return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def read_partials(spark: SparkSession, out_dir: str, measures: Sequence[str] = ("n",)) -> DataFrame:
+    """All partial aggregates so far, summed per key."""
+    return read_totals(spark, out_dir, measures)
 
 
 def read_current_panel(spark: SparkSession, out_dir: str) -> DataFrame:
     """The panel written after the latest micro-batch."""
-    panels = spark.read.parquet(f"{out_dir}/panel")
-    latest = panels.agg(F.max("batch_id").alias("batch_id"))
-    return panels.join(latest, "batch_id", "left_semi").drop("batch_id")
+    latest = max(_batch_ids(spark, f"{out_dir}/panel", "batch_id"))
+    return spark.read.parquet(f"{out_dir}/panel/batch_id={latest}")
 
 
 # ---- reducers --------------------------------------------------------------------------------------------
@@ -78,6 +122,9 @@ def summary_leaf_partials(batch: DataFrame) -> DataFrame:
     return batch.groupBy(*SUMMARY_LEVELS).agg(F.count(F.lit(1)).alias("n"))
 
 
+LENGTH_MEASURES = ("text_sum", "text_count", "summary_sum", "summary_count")
+
+
 def length_partials(batch: DataFrame) -> DataFrame:
     return batch.groupBy("id_message", "chat").agg(
         F.sum("text_length").alias("text_sum"),
