@@ -70,10 +70,10 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers that run its pandas UDFs.
 
-    The package is zipped once per application into the shared folder and added with ``addPyFile``, so
-    executors of a cluster receive it through Spark's file distribution.
+    The package is zipped in memory once per application, written through the Hadoop file system API into the
+    shared folder, and added with ``addPyFile``, so every executor of a cluster fetches the same archive.
     """
-    import importlib.util
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -81,17 +81,21 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target_dir = os.path.join(shared_dir(spark), "pyfiles", app)
-    if "://" in target_dir and not target_dir.startswith("file:"):
-        target_dir = tempfile.mkdtemp(prefix="tidings-pyfiles-")
-    os.makedirs(target_dir.replace("file:", ""), exist_ok=True)
-    archive = os.path.join(target_dir.replace("file:", ""), "tidings.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith((".py", ".sql")):
+            for name in sorted(files):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("tidings", os.path.relpath(full, root)))
-    sc.addPyFile(archive)
+    target = f"{shared_dir(spark)}/pyfiles/{app}/tidings.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
-    assert importlib.util.find_spec("tidings") is not None
