@@ -179,3 +179,38 @@ def test_outbox_delivery_never_resends(spark, parts, scratch_dir):
     assert sends.count() == spark.read.parquet(out).where("chat_id <> -1003000000014").count()
     failed = attempts.where("not ok").groupBy("chat_id", "reply_to_message_id").count()
     assert failed.count() > 0 and failed.where("count <> 2").count() == 0
+
+
+class FakeState:
+    """Stand-in for the streaming group state in a direct call."""
+
+    def __init__(self, exists=False):
+        self.exists = exists
+        self.value = None
+
+    def update(self, value):
+        self.exists, self.value = True, value
+
+
+def test_first_copy_reads_chunks_and_respects_state():
+    import pandas as pd
+
+    from tidings.streaming.dedupe import _first_copy
+
+    def chunks():
+        for start in (30, 0, 10):
+            yield pd.DataFrame(
+                {
+                    "id_chat": [1] * 10,
+                    "id_message": [2] * 10,
+                    "partition": [0] * 10,
+                    "offset": list(range(start + 9, start - 1, -1)),
+                    "text": [f"t{start}"] * 10,
+                    "event_time": [pd.Timestamp("2024-01-01")] * 10,
+                }
+            )
+
+    state = FakeState()
+    out = list(_first_copy((1, 2), chunks(), state))
+    assert len(out) == 1 and out[0]["offset"].tolist() == [0] and state.exists
+    assert list(_first_copy((1, 2), chunks(), FakeState(exists=True))) == []
