@@ -118,12 +118,6 @@ def order_for_delivery(feed: DataFrame) -> DataFrame:
     return feed.repartition("chat_id").sortWithinPartitions("chat_id", "seq")
 
 
-def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """The row with the greatest ``order`` per ``key`` (window-free: one ``max_by`` per key)."""
-    best = F.max_by(F.struct(*df.columns), F.struct(*order))
-    return df.groupBy(*key).agg(best.alias("_row")).select("_row.*")
-
-
 def reply_latency(index: DataFrame, attempts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per chat: replies delivered and seconds from a message's earliest event time to its first success.
 

@@ -71,8 +71,3 @@ def stream_table(
 def stream_stored_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream one stored table of ``base_dir`` (its single file, or new files with that name)."""
     return stream_table(spark, base_dir, _SCHEMAS[name], f"{name}.parquet", max_files)
-
-
-def read_index_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read an index folder written by the enrich jobs, keeping only the index columns."""
-    return spark.read.parquet(path).select(*[F.col(c) for c in INDEX_COLUMNS])
