@@ -89,7 +89,7 @@ def restrict_to_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], max_ke
 def nested_top_k(
     df: DataFrame,
     levels: Sequence[str],
-    k: int,
+    k: int | Sequence[int],
     score: Column,
     leaf_aggs: Sequence[Column] = (),
     score_name: str = "score",
@@ -97,11 +97,15 @@ def nested_top_k(
     """One row per kept leaf: the level values, the leaf's ``score`` and ``leaf_aggs``.
 
     ``score`` is an aggregate expression (e.g. ``count(1)`` or ``avg(x)``) evaluated per bucket over the
-    rows of the bucket.
+    rows of the bucket. ``k`` is the size of every level, or one size per level.
     """
+    sizes = [k] * len(levels) if isinstance(k, int) else list(k)
     rows = df
     ranked = None
+    bound = 1
     for depth in range(1, len(levels) + 1):
+        k = sizes[depth - 1]
+        bound *= k
         path = list(levels[:depth])
         level = levels[depth - 1]
         last = depth == len(levels)
@@ -113,7 +117,7 @@ def nested_top_k(
             w = Window.partitionBy(*path[:-1]).orderBy(*rank_order(score_name, level))
             ranked = buckets.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
         if not last:
-            rows = restrict_to_keys(rows, ranked, path, k**depth)
+            rows = restrict_to_keys(rows, ranked, path, bound)
     return ranked
 
 

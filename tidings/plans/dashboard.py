@@ -236,3 +236,26 @@ SELECT CAST(isodow(timezone('Europe/Rome', event_time)) AS INTEGER) AS weekday,
        CAST(hour(timezone('Europe/Rome', event_time)) AS INTEGER) AS hour, count(*) AS n
 FROM message_index WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
+
+
+def top_senders_per_chat(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For the 10 busiest chat names, the 5 sender ids with the most messages there (who drives each group)."""
+    index = read_index(spark, base_dir).select("chat", F.col("sender.id_sender").alias("id_sender"))
+    leaves = nested_top_k(index, ["chat", "id_sender"], [10, 5], F.count(F.lit(1)), score_name="n")
+    top = count_top_k(index, "chat", 10, name="chat_n")
+    chats = spark.createDataFrame(top.collect(), top.schema)
+    return leaves.join(F.broadcast(chats), "chat").select("chat", "chat_n", "id_sender", F.col("n").cast("bigint"))
+
+
+TOP_SENDERS_PER_CHAT_SQL = """
+WITH r AS (SELECT chat, sender.id_sender AS id_sender FROM message_index),
+chats AS (
+  SELECT chat, count(*) AS chat_n FROM r WHERE chat IS NOT NULL GROUP BY chat ORDER BY chat_n DESC, chat LIMIT 10
+),
+s AS (
+  SELECT chat, id_sender, count(*) AS n,
+         row_number() OVER (PARTITION BY chat ORDER BY count(*) DESC, id_sender) AS rk
+  FROM r WHERE id_sender IS NOT NULL AND chat IN (SELECT chat FROM chats) GROUP BY chat, id_sender
+)
+SELECT s.chat, chats.chat_n, s.id_sender, s.n FROM s JOIN chats USING (chat) WHERE rk <= 5
+"""

@@ -122,3 +122,21 @@ def deliver_replies(spark: SparkSession, base_dir: str, sender_factory: type[Rep
 def reply_latency_per_chat(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per chat: delivered replies and how long after the message the first successful reply went out."""
     return reply_latency(read_index(spark, base_dir), read_table(spark, base_dir, "reply_attempts"))
+
+
+def reply_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed attempts per error code: how many, for how many distinct replies, first and last seen."""
+    attempts = read_table(spark, base_dir, "reply_attempts").where(~F.col("ok"))
+    return attempts.groupBy("error_code").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.count_distinct("chat_id", "reply_to_message_id").alias("replies"),
+        F.min("attempted_at").alias("first_seen"),
+        F.max("attempted_at").alias("last_seen"),
+    )
+
+
+REPLY_ERROR_SUMMARY_SQL = """
+SELECT error_code, count(*) AS failures, count(DISTINCT (chat_id, reply_to_message_id)) AS replies,
+       min(attempted_at) AS first_seen, max(attempted_at) AS last_seen
+FROM reply_attempts WHERE NOT ok GROUP BY error_code
+"""
