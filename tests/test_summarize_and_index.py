@@ -93,3 +93,23 @@ def test_approx_prompt_truncates_to_budget(spark):
     assert rows[0]["truncated"] is True and rows[0]["n_tokens"] == 512
     assert rows[0]["prompt"].startswith("summarize: word") and len(rows[0]["prompt"].split()) == 511 - 2 + 1
     assert rows[1]["prompt"] == "summarize: short text" and rows[1]["truncated"] is False
+
+
+def test_compact_index_keeps_rows_and_cuts_files(spark, scratch_dir, sf0001):
+    import glob
+
+    from tidings.schemas import TOPIC_RECORD_SCHEMA
+    from tidings.sinks.index import compact_index
+    from tidings.sources.tables import stream_table
+    from tidings.streaming.enrich_stream import start_index_stream
+
+    records = stream_table(spark, sf0001, TOPIC_RECORD_SCHEMA, "topic_records.parquet")
+    source = f"{scratch_dir}/stream-index"
+    query = start_index_stream(records.repartition(6), ExtractiveSummarizer(), source, f"{scratch_dir}/ckpt")
+    query.awaitTermination()
+    compact_index(spark, source, f"{scratch_dir}/compacted")
+    before = spark.read.parquet(source).select(*INDEX_COLUMNS)
+    after = spark.read.parquet(f"{scratch_dir}/compacted").select(*INDEX_COLUMNS)
+    assert sorted(map(repr, before.collect())) == sorted(map(repr, after.collect()))
+    files = lambda p: len(glob.glob(f"{p}/**/*.parquet", recursive=True))
+    assert files(f"{scratch_dir}/compacted") < files(source)
