@@ -21,9 +21,10 @@ TOKEN_PATTERN = (
     r"(?:(?:(?<=\p{L})['’.:](?=\p{L})|(?<=\p{Nd})[.,;'’](?=\p{Nd}))[\p{L}\p{Nd}\p{M}_]++)*+"
 )
 
-# A word of the extractive summary: a maximal run of characters other than space, tab, line feed,
-# carriage return, form feed and vertical tab.
-SUMMARY_WORD_PATTERN = r"[^ \t\n\r\f\x0B]++"
+# The whitespace that separates words of the extractive summary: space, tab, line feed, carriage return,
+# form feed and vertical tab. A word is a maximal run of any other characters.
+SUMMARY_SPACE = r"[ \t\n\r\f\x0B]"
+SUMMARY_WORD = r"[^ \t\n\r\f\x0B]"
 
 # Summary stored for a message without text.
 NO_TEXT = "No text"
@@ -57,10 +58,12 @@ def code_points(s: Column) -> Column:
 def extractive_summary(text: Column, n_words: int = 30) -> Column:
     """The first ``n_words`` whitespace-separated words of ``text``, joined by one space.
 
-    This is the deterministic stand-in summariser; text of whitespace only gives ``''``.
+    This is the deterministic stand-in summariser; text of whitespace only gives ``''``. One possessive
+    match takes the leading words with their separators, then separator runs become single spaces, so no
+    array of every word in a long message is built.
     """
-    words = F.regexp_extract_all(text, F.lit(SUMMARY_WORD_PATTERN), 0)
-    return F.array_join(F.slice(words, 1, n_words), " ")
+    head = F.regexp_extract(text, rf"^{SUMMARY_SPACE}*+((?:{SUMMARY_WORD}++{SUMMARY_SPACE}*+){{0,{n_words}}})", 1)
+    return F.regexp_replace(F.regexp_replace(head, rf"{SUMMARY_SPACE}++$", ""), rf"{SUMMARY_SPACE}++", " ")
 
 
 def has_text(text: Column) -> Column:
