@@ -32,14 +32,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tidings", description="Run a named tidings job.")
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("folder", help="folder holding the input tables")
-    parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
+    parser.add_argument("--out", help="write the result to this new folder as Parquet instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master URL; omit to use the environment's")
     args = parser.parse_args(argv)
     spark = build_session(f"tidings-{args.job}", master=args.master)
     result = jobs[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -1,8 +1,8 @@
 """Live dashboard panels over the growing index, without complete-mode state.
 
 Every micro-batch is reduced to partial aggregates (term counts, chat counts, leaf counts, length sums)
-written to ``partials/batch_id=<id>`` - a replayed batch overwrites its own partials, so restarts neither
-lose nor repeat counts. After each batch the panel is recomputed from the summed partials and written as
+written once to ``partials/batch_id=<id>`` - a replayed batch finds its partials already committed and skips
+them, so restarts neither lose nor repeat counts. After each batch the panel is recomputed from the summed partials and written as
 ``panel/batch_id=<id>``; the newest one is current. Partials are far smaller than the index (one row per
 distinct key per batch), and ranked panels for any date range can be read from per-date partials. Periodic
 compaction keeps each refresh from re-reading every batch ever written.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidings.operators.terms import term_rows
+from tidings.sinks.once import is_committed, write_parquet_once
 from tidings.operators.topk import nested_top_k, top_k, with_font_weight, with_share
 
 Reducer = Callable[[DataFrame], DataFrame]
@@ -41,13 +42,12 @@ def start_partial_panel(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partial(batch).write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
-        if (batch_id + 1) % compact_every == 0:
-            totals = read_totals(spark, out_dir, measures, upto=batch_id)
-            totals.write.mode("overwrite").parquet(f"{out_dir}/compacted/upto={batch_id}")
-        if panel is not None:
+        write_parquet_once(partial(batch), f"{out_dir}/partials/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0 and not is_committed(spark, f"{out_dir}/compacted/upto={batch_id}"):
+            write_parquet_once(read_totals(spark, out_dir, measures, upto=batch_id), f"{out_dir}/compacted/upto={batch_id}")
+        if panel is not None and not is_committed(spark, f"{out_dir}/panel/batch_id={batch_id}"):
             current = read_totals(spark, out_dir, measures, upto=batch_id)
-            panel(current).write.mode("overwrite").parquet(f"{out_dir}/panel/batch_id={batch_id}")
+            write_parquet_once(panel(current), f"{out_dir}/panel/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
