@@ -1,4 +1,4 @@
-"""The summariser contract (batched, loaded once, never fed empty text) and the index writers."""
+"""The summariser rules (batched, loaded once, never fed empty text) and the index writers."""
 
 import json
 import os
@@ -30,7 +30,7 @@ def recording_backend_factory(log_dir):
     return factory
 
 
-def test_batch_summarizer_contract(spark, scratch_dir):
+def test_batch_summarizer_rules(spark, scratch_dir):
     texts = [None, "", " ", "hello", "a😀é"] + [f"m{i}" for i in range(40)]
     df = spark.createDataFrame([(t,) for t in texts], "text string").repartition(2)
     summarizer = BatchSummarizer(recording_backend_factory(scratch_dir), key=f"fake-{scratch_dir}", batch_size=8)
