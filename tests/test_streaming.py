@@ -214,3 +214,18 @@ def test_first_copy_reads_chunks_and_respects_state():
     out = list(_first_copy((1, 2), chunks(), state))
     assert len(out) == 1 and out[0]["offset"].tolist() == [0] and state.exists
     assert list(_first_copy((1, 2), chunks(), FakeState(exists=True))) == []
+
+
+def test_failing_sink_stops_fan_out(spark, parts, scratch_dir):
+    from pyspark.errors import StreamingQueryException
+
+    blocker = f"{scratch_dir}/log"
+    with open(blocker, "w") as fh:
+        fh.write("a file where the text log folder should be")
+    query = start_fan_out(
+        log_stream(spark, str(parts / "log")), ExtractiveSummarizer(), f"{scratch_dir}/index", blocker,
+        f"{scratch_dir}/ckpt", console_rows=1,
+    )
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    assert not query.isActive
