@@ -229,3 +229,27 @@ def test_failing_sink_stops_fan_out(spark, parts, scratch_dir):
     with pytest.raises(StreamingQueryException):
         query.awaitTermination()
     assert not query.isActive
+
+
+def test_publish_update_stream_once_per_update(spark, sf0001, scratch_dir):
+    import json
+
+    from tidings.schemas import BOT_UPDATE_SCHEMA
+    from tidings.streaming.publish import start_publish_updates
+
+    updates_dir = f"{scratch_dir}/updates"
+    split_table(os.path.join(sf0001, "bot_updates.parquet"), updates_dir, "bot_updates", 3)
+    stream = stream_table(spark, updates_dir, BOT_UPDATE_SCHEMA, "bot_updates-*.parquet", 1)
+    for _ in range(2):
+        stream = stream_table(spark, updates_dir, BOT_UPDATE_SCHEMA, "bot_updates-*.parquet", 1)
+        query = start_publish_updates(stream, f"{scratch_dir}/ckpt", fmt="text", path=f"{scratch_dir}/topic",
+                                      trigger={"availableNow": True})
+        query.awaitTermination()
+    values = [json.loads(r["value"]) for r in spark.read.text(f"{scratch_dir}/topic").collect()]
+    expected = (
+        spark.read.parquet(os.path.join(sf0001, "bot_updates.parquet"))
+        .where(F.col("message").isNotNull() & F.col("message.text").isNotNull())
+        .select("update_id").distinct().count()
+    )
+    assert len(values) == expected
+    assert all(set(v) == {"id_message", "text", "sender", "chat", "id_chat", "timestamp"} for v in values)

@@ -20,13 +20,9 @@ def chat_display_name() -> F.Column:
     return F.coalesce(F.col("message.chat.title"), person)
 
 
-def normalize_updates(updates: DataFrame) -> DataFrame:
-    """Shape bot updates into flat message records, one per distinct ``update_id``.
-
-    A redelivered update repeats its ``update_id`` with identical content, so de-duplicating on the id
-    (a map-side-combined aggregation) keeps each message once.
-    """
-    shaped = filter_text_updates(updates).select(
+def shape_updates(updates: DataFrame) -> DataFrame:
+    """Flat message records (``update_id`` plus the six message fields) from bot updates with text."""
+    return updates.select(
         "update_id",
         F.col("message.message_id").alias("id_message"),
         F.col("message.text").alias("text"),
@@ -36,7 +32,15 @@ def normalize_updates(updates: DataFrame) -> DataFrame:
         F.col("message.chat.id").alias("id_chat"),
         F.col("message.date").cast("double").alias("timestamp"),
     )
-    return shaped.dropDuplicates(["update_id"])
+
+
+def normalize_updates(updates: DataFrame) -> DataFrame:
+    """Shape bot updates into flat message records, one per distinct ``update_id``.
+
+    A redelivered update repeats its ``update_id`` with identical content, so de-duplicating on the id
+    (a map-side-combined aggregation) keeps each message once.
+    """
+    return shape_updates(filter_text_updates(updates)).dropDuplicates(["update_id"])
 
 
 def sender_struct(username: str = "username", id_sender: str = "id_sender") -> F.Column:
