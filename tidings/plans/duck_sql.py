@@ -84,7 +84,8 @@ def duck_nested_counts(levels: list[str], k: int, where: str = "TRUE") -> str:
             match = " AND ".join(f"l.{c} = r.{c}" for c in path)
             ctes.append(f"r{d + 1} AS (SELECT r.* FROM r{d} r WHERE EXISTS (SELECT 1 FROM l{d} l WHERE {match}))")
     last = len(levels)
-    return "WITH " + ",\n".join(ctes) + f"\nSELECT {', '.join(levels)}, n FROM l{last}"
+    shown = [f"{duck_utc(c)} AS {c}" if c == "event_time" else c for c in levels]
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT {', '.join(shown)}, n FROM l{last}"
 
 
 def duck_length_comparison(where: str = "TRUE") -> str:
@@ -106,5 +107,10 @@ SELECT id_message, chat, avg_text_length, avg_summary_length FROM pairs
 """
 
 
+def duck_utc(column: str) -> str:
+    """SQL expression: a TIMESTAMPTZ column as a plain timestamp in UTC, the form results are returned in."""
+    return f"timezone('UTC', {column})"
+
+
 def duck_in_range(start_utc: str, end_utc: str) -> str:
     return f"event_time >= TIMESTAMPTZ '{start_utc}' AND event_time < TIMESTAMPTZ '{end_utc}'"

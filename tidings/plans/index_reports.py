@@ -56,7 +56,7 @@ def messages_in_time_range(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 MESSAGES_IN_TIME_RANGE_SQL = """
-SELECT * FROM message_index
+SELECT * REPLACE (timezone('UTC', event_time) AS event_time) FROM message_index
 WHERE event_time >= TIMESTAMPTZ '2024-03-31 22:00:00+00:00' AND event_time < TIMESTAMPTZ '2024-04-30 22:00:00+00:00'
 """
 
@@ -178,7 +178,7 @@ WITH k AS (
   WHERE event_time IS NOT NULL AND id_chat IS NOT NULL AND id_message IS NOT NULL
 ),
 r AS (SELECT *, row_number() OVER (ORDER BY event_time, id_chat, id_message) AS pos FROM k)
-SELECT (pos - 1) // 10 + 1 AS page, pos, event_time, id_chat, id_message FROM r
+SELECT (pos - 1) // 10 + 1 AS page, pos, timezone('UTC', event_time) AS event_time, id_chat, id_message FROM r
 """
 
 ANALYSED_TOKENS_SQL = f"""

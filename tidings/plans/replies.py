@@ -37,7 +37,7 @@ d AS (
   SELECT * FROM k WHERE NOT EXISTS (
     SELECT 1 FROM a WHERE a.chat_id = k.chat_id AND a.reply_to_message_id = k.reply_to_message_id)
 )
-SELECT chat_id, reply_to_message_id, event_time,
+SELECT chat_id, reply_to_message_id, timezone('UTC', event_time) AS event_time,
        row_number() OVER (ORDER BY event_time, chat_id, reply_to_message_id) AS seq
 FROM d
 """
@@ -49,8 +49,9 @@ def dead_letter_replies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 DEAD_LETTER_REPLIES_SQL = """
-SELECT chat_id, reply_to_message_id, count(*) AS failures, min(attempted_at) AS first_attempt_at,
-       max(attempted_at) AS last_attempt_at, arg_max(error_code, (attempted_at, attempt_id)) AS last_error_code
+SELECT chat_id, reply_to_message_id, count(*) AS failures, timezone('UTC', min(attempted_at)) AS first_attempt_at,
+       timezone('UTC', max(attempted_at)) AS last_attempt_at,
+       arg_max(error_code, (attempted_at, attempt_id)) AS last_error_code
 FROM reply_attempts GROUP BY 1, 2
 HAVING count(*) FILTER (WHERE ok) = 0 AND count(*) FILTER (WHERE NOT ok) >= 5
 """
@@ -66,7 +67,7 @@ SELECT chat_id, reply_to_message_id, count(*) AS attempts,
        count(*) FILTER (WHERE ok) AS sends, count(*) FILTER (WHERE NOT ok) AS failures,
        CASE WHEN count(*) FILTER (WHERE ok) > 0 THEN 'delivered'
             WHEN count(*) FILTER (WHERE NOT ok) >= 5 THEN 'dead' ELSE 'retrying' END AS status,
-       min(attempted_at) FILTER (WHERE ok) AS first_ok_at,
+       timezone('UTC', min(attempted_at) FILTER (WHERE ok)) AS first_ok_at,
        count(*) FILTER (WHERE ok) > 1 AS resent
 FROM reply_attempts GROUP BY 1, 2
 """
@@ -86,7 +87,7 @@ k AS (
   SELECT id_chat AS chat_id, id_message AS reply_to_message_id, min(event_time) AS oldest, max(event_time) AS newest
   FROM message_index WHERE id_chat IS NOT NULL AND id_message IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2
 )
-SELECT chat_id, count(*) AS due, min(oldest) AS oldest, max(newest) AS newest FROM k
+SELECT chat_id, count(*) AS due, timezone('UTC', min(oldest)) AS oldest, timezone('UTC', max(newest)) AS newest FROM k
 WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.chat_id = k.chat_id AND a.reply_to_message_id = k.reply_to_message_id)
 GROUP BY chat_id
 """
@@ -137,6 +138,6 @@ def reply_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 REPLY_ERROR_SUMMARY_SQL = """
 SELECT error_code, count(*) AS failures, count(DISTINCT (chat_id, reply_to_message_id)) AS replies,
-       min(attempted_at) AS first_seen, max(attempted_at) AS last_seen
+       timezone('UTC', min(attempted_at)) AS first_seen, timezone('UTC', max(attempted_at)) AS last_seen
 FROM reply_attempts WHERE NOT ok GROUP BY error_code
 """
