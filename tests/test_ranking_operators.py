@@ -187,3 +187,18 @@ def test_top_k_long_values_matches_exact(spark):
         expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
         got = top_k_long_values(df, "text", k, [F.count_distinct("id_chat").alias("chats")], widths=widths).collect()
         assert [(r["text"], r["n"], r["chats"]) for r in got] == [(t, n, len(chats[t])) for t, n in expected]
+
+
+def test_operators_on_empty_input(spark):
+    from tidings.operators.terms import approx_top_terms, top_terms
+    from tidings.operators.topk import top_k_long_values
+
+    empty = spark.createDataFrame([], "event_time timestamp, id_chat bigint, id_message int, text string, Summary string")
+    assert with_global_position(empty, [F.asc("id_chat")]).count() == 0
+    assert page_through(empty).count() == 0
+    assert page_after(empty, (dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), 0, 0)).count() == 0
+    levels = ["event_time", "id_chat", "id_message", "text", "Summary"]
+    assert nested_top_k(empty, levels, 10, F.count(F.lit(1))).count() == 0
+    assert top_k_long_values(empty, "text", 10).count() == 0
+    assert top_terms(empty, "Summary").count() == 0
+    assert approx_top_terms(empty, "Summary").count() == 0
