@@ -172,7 +172,10 @@ def test_outbox_delivery_never_resends(spark, parts, scratch_dir):
         run(start_reply_delivery(stream, ledger, f"{scratch_dir}/delivery-ckpt", CountingSender, backoff_seconds=0.0))
     # A new delivery query over the same outbox (fresh checkpoint) must not resend delivered replies.
     stream = spark.readStream.schema(outbox_schema).parquet(out)
-    run(start_reply_delivery(stream, ledger, f"{scratch_dir}/delivery-ckpt-2", CountingSender, backoff_seconds=0.0))
+    run(start_reply_delivery(stream, ledger, f"{scratch_dir}/delivery-ckpt-2", CountingSender, backoff_seconds=0.0,
+                             max_failures=2, dead_letter_path=f"{scratch_dir}/dead"))
+    dead = spark.read.parquet(f"{scratch_dir}/dead")
+    assert dead.count() > 0 and dead.where("chat_id <> -1003000000014").count() == 0
     attempts = read_ledger(spark, ledger)
     sends = attempts.where("ok").groupBy("chat_id", "reply_to_message_id").count()
     assert sends.where("count > 1").count() == 0

@@ -99,24 +99,36 @@ def deliver_owed_replies(
     attempts: DataFrame,
     ledger_path: str,
     sender_factory=DryRunSender,
+    dead_letter_path: str | None = None,
 ) -> DataFrame:
     """Send every owed reply (per chat in order), append each attempt to the ledger, return the new attempts.
 
-    Replies with earlier failures only get the attempts they have left before the dead-letter limit.
+    Replies with earlier failures only get the attempts they have left before the dead-letter limit; with
+    ``dead_letter_path`` the replies that reached the limit (earlier attempts included) are written there.
     """
     feed = owed_reply_feed(index, attempts)
     failures = attempt_summary(attempts).select(*REPLY_KEY, "failures")
     todo = feed.join(failures, REPLY_KEY, "left").fillna({"failures": 0})
     new_attempts = deliver(todo, sender_factory)
     new_attempts.write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(ledger_path)
+    logged = spark.read.parquet(ledger_path)
+    if dead_letter_path:
+        touched = logged.select(*REPLY_KEY).distinct()
+        history = attempts.unionByName(logged).join(touched, REPLY_KEY, "left_semi")
+        dead_letters(history).write.parquet(dead_letter_path)
+    return logged
 
 
 def deliver_replies(spark: SparkSession, base_dir: str, sender_factory: type[ReplySender] = DryRunSender) -> DataFrame:
     """Deliver owed replies through ``sender_factory`` (a dry run by default) and return the logged attempts."""
-    ledger = f"{run_dir(spark, 'reply-ledger')}/attempts"
+    out = run_dir(spark, "reply-ledger")
     return deliver_owed_replies(
-        spark, read_index(spark, base_dir), read_table(spark, base_dir, "reply_attempts"), ledger, sender_factory
+        spark,
+        read_index(spark, base_dir),
+        read_table(spark, base_dir, "reply_attempts"),
+        f"{out}/attempts",
+        sender_factory,
+        dead_letter_path=f"{out}/dead_letters",
     ).orderBy(F.col("chat_id"), F.col("attempted_at"))
 
 

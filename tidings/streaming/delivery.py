@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidings.operators.replies import MAX_FAILURES, REPLY_KEY, attempt_summary, settled_keys
+from tidings.operators.replies import MAX_FAILURES, REPLY_KEY, attempt_summary, dead_letters, settled_keys
 from tidings.schemas import REPLY_ATTEMPT_SCHEMA
+from tidings.sinks.once import write_parquet_once
 from tidings.sinks.replies import ReplySender, deliver
 
 
@@ -36,8 +37,13 @@ def start_reply_delivery(
     max_failures: int = MAX_FAILURES,
     backoff_seconds: float = 1.0,
     trigger: dict | None = None,
+    dead_letter_path: str | None = None,
 ) -> StreamingQuery:
-    """Send the replies of a streaming outbox (``chat_id, reply_to_message_id, text``)."""
+    """Send the replies of a streaming outbox (``chat_id, reply_to_message_id, text``).
+
+    With ``dead_letter_path``, the replies of each batch that have reached ``max_failures`` failures without a
+    success are written to ``<dead_letter_path>/batch_id=<id>`` once.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -52,6 +58,9 @@ def start_reply_delivery(
             .withColumn("seq", F.monotonically_increasing_id())
         )
         deliver(todo, sender_factory, backoff_seconds, max_failures).write.mode("append").parquet(ledger_path)
+        if dead_letter_path:
+            after = read_ledger(spark, ledger_path).join(keys, REPLY_KEY, "left_semi")
+            write_parquet_once(dead_letters(after, max_failures), f"{dead_letter_path}/batch_id={batch_id}")
 
     writer = outbox.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
