@@ -6,6 +6,10 @@ order through a sender built once per task. Transient errors (429, 502) are retr
 reply's remaining attempts; a permanent error ends that reply's turn without blocking the next one. Every
 attempt becomes one ledger row. Delivery is at-least-once: a task retried after a lost executor may send
 again what it already sent, which the ledger shows as a resend.
+
+A chat's replies leave from one task because they must go out in order and the platform rate-limits each chat,
+so sending within a chat is sequential whatever the layout; the task streams its rows in Arrow batches, so a
+busy chat costs time, not memory, and different chats run in parallel.
 """
 
 from __future__ import annotations
