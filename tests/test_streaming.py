@@ -256,3 +256,17 @@ def test_publish_update_stream_once_per_update(spark, sf0001, scratch_dir):
     )
     assert len(values) == expected
     assert all(set(v) == {"id_message", "text", "sender", "chat", "id_chat", "timestamp"} for v in values)
+
+
+def test_ranked_terms_for_any_date_range(spark, parts, sf0001, scratch_dir):
+    import datetime as dt
+
+    from tidings.operators.terms import top_terms
+
+    out, ckpt = f"{scratch_dir}/dated", f"{scratch_dir}/ckpt"
+    run(panels.start_partial_panel(index_stream(spark, str(parts / "index-a")), panels.dated_term_partials, None, out, ckpt))
+    first, last = dt.date(2024, 3, 1), dt.date(2024, 5, 31)
+    got = rows(panels.ranked_terms_for_dates(spark, out, first, last, 20))
+    index = spark.read.parquet(os.path.join(sf0001, "message_index.parquet"))
+    chosen = index.where((F.col("event_date") >= F.lit(first)) & (F.col("event_date") <= F.lit(last)))
+    assert got == rows(top_terms(chosen, "Summary", 20)) and got

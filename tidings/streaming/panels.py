@@ -175,3 +175,16 @@ def length_comparison_panel(partials: DataFrame) -> DataFrame:
 def term_counts_by_date(partials: DataFrame) -> DataFrame:
     """Read side of the per-date term counts: partial counts summed per (event_date, term)."""
     return partials.groupBy("event_date", "term").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def ranked_terms_for_dates(
+    spark: SparkSession, out_dir: str, first_day, last_day, k: int = 20
+) -> DataFrame:
+    """Top ``k`` summary terms over ``[first_day, last_day]`` read from per-date term counts.
+
+    ``out_dir`` holds partials written with :func:`dated_term_partials`; only the summed counts of those dates
+    are ranked, so any date range is answered without re-reading the index.
+    """
+    dated = term_counts_by_date(read_totals(spark, out_dir))
+    in_range = dated.where((F.col("event_date") >= F.lit(first_day)) & (F.col("event_date") <= F.lit(last_day)))
+    return top_k(in_range.groupBy("term").agg(F.sum("n").cast("bigint").alias("n")), "term", "n", k)
