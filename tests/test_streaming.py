@@ -270,3 +270,15 @@ def test_ranked_terms_for_any_date_range(spark, parts, sf0001, scratch_dir):
     index = spark.read.parquet(os.path.join(sf0001, "message_index.parquet"))
     chosen = index.where((F.col("event_date") >= F.lit(first)) & (F.col("event_date") <= F.lit(last)))
     assert got == rows(top_terms(chosen, "Summary", 20)) and got
+
+
+def test_python_backend_in_a_stream_matches_jvm_summary(spark, parts, sf0001, scratch_dir):
+    from tidings.operators.summarize import BatchSummarizer
+
+    extractive = ExtractiveSummarizer()
+    summarizer = BatchSummarizer(extractive.backend, key="extractive-python", batch_size=16, partitions=3)
+    out, ckpt = f"{scratch_dir}/index", f"{scratch_dir}/ckpt"
+    run(start_index_stream(log_stream(spark, str(parts / "log")), summarizer, out, ckpt))
+    stored = spark.read.parquet(out).select(*INDEX_COLUMNS)
+    batch = enrich_log_records(spark.read.parquet(os.path.join(sf0001, "topic_records.parquet")))
+    assert rows(stored) == rows(batch)
