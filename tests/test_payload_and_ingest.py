@@ -105,3 +105,15 @@ def test_normalize_updates(spark):
     assert out[1]["chat"] == "Group" and out[1]["timestamp"] == 1704067200.0
     assert out[4]["chat"] == "Ada Lovelace" and out[5]["chat"] == "Ada" and out[6]["chat"] is None
     assert out[7]["text"] == "" and out[7]["username"] is None
+
+
+def test_keys_match_case_sensitively(spark):
+    rows = parse(
+        spark,
+        ['{"Text": "a"}', '{"TEXT": "a", "ID_MESSAGE": 5}', '{"Sender": {"username": "u"}}',
+         '{"sender": {"Username": "u", "id_sender": 3}}'],
+    )
+    assert [r["text"] for r in rows[:2]] == [None, None] and rows[1]["id_message"] is None
+    assert rows[2]["sender"] is None
+    assert rows[3]["sender"]["username"] is None and rows[3]["sender"]["id_sender"] == 3
+    assert not any(r["corrupt"] for r in rows)
