@@ -282,3 +282,18 @@ def test_python_backend_in_a_stream_matches_jvm_summary(spark, parts, sf0001, sc
     stored = spark.read.parquet(out).select(*INDEX_COLUMNS)
     batch = enrich_log_records(spark.read.parquet(os.path.join(sf0001, "topic_records.parquet")))
     assert rows(stored) == rows(batch)
+
+
+def test_readers_ignore_uncommitted_folders(spark, parts, scratch_dir):
+    out, ckpt = f"{scratch_dir}/panel", f"{scratch_dir}/ckpt"
+    run(panels.start_partial_panel(index_stream(spark, str(parts / "index-a")), panels.chat_partials,
+                                   panels.group_activity_panel, out, ckpt))
+    before_panel = rows(panels.read_current_panel(spark, out))
+    before_totals = rows(panels.read_partials(spark, out))
+    # Leftovers of attempts that died before committing: files without the _SUCCESS marker.
+    for leftover in (f"{out}/panel/batch_id=999", f"{out}/partials/batch_id=999", f"{out}/compacted/upto=999"):
+        os.makedirs(leftover)
+        with open(f"{leftover}/part-00000.parquet", "wb") as fh:
+            fh.write(b"not a finished file")
+    assert rows(panels.read_current_panel(spark, out)) == before_panel
+    assert rows(panels.read_partials(spark, out)) == before_totals

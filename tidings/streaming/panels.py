@@ -1,11 +1,12 @@
 """Live dashboard panels over the growing index, without complete-mode state.
 
 Every micro-batch is reduced to partial aggregates (term counts, chat counts, leaf counts, length sums)
-written once to ``partials/batch_id=<id>`` - a replayed batch finds its partials already committed and skips
-them, so restarts neither lose nor repeat counts. After each batch the panel is recomputed from the summed partials and written as
-``panel/batch_id=<id>``; the newest one is current. Partials are far smaller than the index (one row per
-distinct key per batch), and ranked panels for any date range can be read from per-date partials. Periodic
-compaction keeps each refresh from re-reading every batch ever written.
+written once to ``partials/batch_id=<id>``; a replayed batch finds its partials already committed and skips
+them, so restarts neither lose nor repeat counts. After each batch the panel is recomputed from the summed
+partials and written as ``panel/batch_id=<id>``; the newest committed one is current. Partials are far smaller
+than the index (one row per distinct key per batch), and ranked panels for any date range can be read from
+per-date partials. Periodic compaction keeps each refresh from re-reading every batch ever written. Readers
+only ever look at committed folders.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidings.operators.terms import term_rows
-from tidings.sinks.once import is_committed, write_parquet_once
 from tidings.operators.topk import nested_top_k, top_k, with_font_weight, with_share
+from tidings.sinks.once import is_committed, write_parquet_once
 
 Reducer = Callable[[DataFrame], DataFrame]
 
@@ -68,20 +69,27 @@ def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return ids
 
 
+def _committed_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    return sorted(b for b in _batch_ids(spark, folder, prefix) if is_committed(spark, f"{folder}/{prefix}={b}"))
+
+
 def read_totals(spark: SparkSession, out_dir: str, measures: Sequence[str] = ("n",), upto: int | None = None) -> DataFrame:
-    """Partials summed per key up to batch ``upto``: the newest compacted snapshot plus later partials."""
-    done = [b for b in _batch_ids(spark, f"{out_dir}/compacted", "upto") if upto is None or b <= upto]
-    partials = spark.read.parquet(f"{out_dir}/partials")
-    newer = partials
-    if upto is not None:
-        newer = newer.where(F.col("batch_id") <= upto)
-    frames = []
-    if done:
-        base = max(done)
-        frames.append(spark.read.parquet(f"{out_dir}/compacted/upto={base}"))
-        newer = newer.where(F.col("batch_id") > base)
-    frames.append(newer.drop("batch_id"))
-    rows = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    """Partials summed per key up to batch ``upto``: the newest committed snapshot plus later committed partials."""
+    snapshots = [b for b in _committed_ids(spark, f"{out_dir}/compacted", "upto") if upto is None or b <= upto]
+    base = snapshots[-1] if snapshots else -1
+    batches = [
+        b for b in _batch_ids(spark, f"{out_dir}/partials", "batch_id")
+        if b > base and (upto is None or b <= upto) and is_committed(spark, f"{out_dir}/partials/batch_id={b}")
+    ]
+    paths = ([f"{out_dir}/compacted/upto={base}"] if snapshots else []) + [
+        f"{out_dir}/partials/batch_id={b}" for b in sorted(batches)
+    ]
+    if not paths:
+        raise FileNotFoundError(f"no committed partial aggregates under {out_dir}")
+    frames = [spark.read.parquet(p) for p in paths]
+    rows = frames[0]
+    for frame in frames[1:]:
+        rows = rows.unionByName(frame)
     keys = [c for c in rows.columns if c not in measures]
     return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
@@ -92,8 +100,8 @@ def read_partials(spark: SparkSession, out_dir: str, measures: Sequence[str] = (
 
 
 def read_current_panel(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The panel written after the latest micro-batch."""
-    latest = max(_batch_ids(spark, f"{out_dir}/panel", "batch_id"))
+    """The panel written after the latest micro-batch whose panel is committed."""
+    latest = _committed_ids(spark, f"{out_dir}/panel", "batch_id")[-1]
     return spark.read.parquet(f"{out_dir}/panel/batch_id={latest}")
 
 
