@@ -113,3 +113,23 @@ def test_compact_index_keeps_rows_and_cuts_files(spark, scratch_dir, sf0001):
     assert sorted(map(repr, before.collect())) == sorted(map(repr, after.collect()))
     files = lambda p: len(glob.glob(f"{p}/**/*.parquet", recursive=True))
     assert files(f"{scratch_dir}/compacted") < files(source)
+
+
+def test_index_load_summarises_each_row_once(spark, scratch_dir, sf0001):
+    from tidings.plans.message_log import enrich_log_records
+    from tidings.operators.enrich import enrich_messages, messages_from_parsed
+    from tidings.operators.ingest import parse_records
+
+    log_dir = f"{scratch_dir}/calls"
+    os.makedirs(log_dir)
+    summarizer = BatchSummarizer(recording_backend_factory(log_dir), key=f"count-{scratch_dir}", batch_size=64)
+    records = spark.read.parquet(f"{sf0001}/topic_records.parquet")
+    enriched = enrich_messages(messages_from_parsed(parse_records(records)), summarizer)
+    write_index_load(enriched, f"{scratch_dir}/index", "once")
+    sent = 0
+    for name in os.listdir(log_dir):
+        if name.startswith("batch-"):
+            with open(os.path.join(log_dir, name)) as fh:
+                sent += len(json.load(fh))
+    with_text = enrich_log_records(records).where(F.col("text").isNotNull() & (F.col("text") != "")).count()
+    assert sent == with_text

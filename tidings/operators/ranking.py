@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidings.session import ensure_checkpoint_dir
+from tidings.session import ensure_checkpoint_dir, kept
 
 _LOCAL_BITS = 33
 
@@ -28,15 +28,16 @@ def with_global_position(
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ensure_checkpoint_dir(spark)
-    tagged = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-        .drop("_mid")
-        .checkpoint(eager=True)
-    )
+    with kept(df) as rows:
+        tagged = (
+            rows.repartitionByRange(parts, *order)
+            .sortWithinPartitions(*order)
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+            .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+            .drop("_mid")
+            .checkpoint(eager=True)
+        )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     prefix = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(prefix), F.lit(0)).alias("_offset"))

@@ -6,7 +6,11 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -59,6 +63,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` persisted (memory, then disk) for the duration of a block, then released.
+
+    Range partitioning samples its input in a separate job before the real one; keeping the rows lets both
+    share one evaluation, so expensive upstream work (model summaries, large aggregations) runs once. Blocks
+    lost with an executor are recomputed from lineage.
+    """
+    stored = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield stored
+    finally:
+        stored.unpersist()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder; runs never share a folder."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
