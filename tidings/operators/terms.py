@@ -66,22 +66,23 @@ def approx_top_terms(
     """Top ``k`` terms by document frequency using a bounded-memory frequent-items summary.
 
     Pass 1 finds candidate heavy hitters with Spark's mergeable frequent-items sketch (each partition keeps
-    at most ``1/support`` counters). Pass 2 counts only those candidates exactly (broadcast semi join with
-    at most ``1/support`` keys). Any term missing from the candidates occurs in at most ``support * N`` rows
-    (N = term rows), so when the k-th candidate count exceeds that bound the answer equals the exact top k;
-    otherwise the exact count over all terms is returned instead.
+    at most ``1/support`` counters). Pass 2 marks candidates with a broadcast join (at most ``1/support``
+    keys) and counts, in one aggregation, each candidate exactly and all other term rows together. Any term
+    missing from the candidates occurs in at most ``support * N`` rows (N = term rows), so when the k-th
+    candidate count exceeds that bound the answer equals the exact top k; otherwise the exact count over all
+    terms is returned instead.
     """
+    spark = df.sparkSession
     terms = term_rows(df, field, keep=())
     sketch = terms.stat.freqItems(["term"], support)
-    candidates = sketch.select(F.explode(F.col("term_freqItems")).alias("term"))
+    candidates = sketch.select(F.explode(F.col("term_freqItems")).alias("term"), F.lit(True).alias("_candidate"))
     max_keys = int(1 / support) + 1
-    exact_for_candidates = (
-        terms.join(F.broadcast(candidates) if max_keys <= 100_000 else candidates, "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    best = top_k(exact_for_candidates, "term", "n", k).collect()
-    total = terms.count()
+    marked = terms.join(F.broadcast(candidates) if max_keys <= 100_000 else candidates, "term", "left")
+    counts = marked.groupBy(F.when(F.col("_candidate"), F.col("term")).alias("term")).agg(
+        F.count(F.lit(1)).alias("n")
+    ).collect()
+    total = sum(r["n"] for r in counts)
+    best = sorted((r for r in counts if r["term"] is not None), key=lambda r: (-r["n"], r["term"]))[:k]
     if len(best) == k and best[-1]["n"] > support * total:
-        return df.sparkSession.createDataFrame(best, "term string, n bigint")
+        return spark.createDataFrame(best, "term string, n bigint")
     return top_k(terms.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "term", "n", k)
