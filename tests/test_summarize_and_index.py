@@ -133,3 +133,10 @@ def test_index_load_summarises_each_row_once(spark, scratch_dir, sf0001):
                 sent += len(json.load(fh))
     with_text = enrich_log_records(records).where(F.col("text").isNotNull() & (F.col("text") != "")).count()
     assert sent == with_text
+
+
+def test_shared_dir_is_stable_within_an_application(spark):
+    from tidings.session import run_dir, shared_dir
+
+    assert shared_dir(spark) == shared_dir(spark)
+    assert run_dir(spark, "job") != run_dir(spark, "job")

@@ -36,19 +36,25 @@ def build_session(app_name: str = "tidings", master: str | None = None, **conf:
     return builder.getOrCreate()
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach; when it is unset and Spark runs
-    in local mode a fresh temporary folder is used instead.
+    in local mode one temporary folder per application is used instead.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
         base = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if base:
         return base.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="tidings-")
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        if sc.applicationId not in _LOCAL_FALLBACK:
+            _LOCAL_FALLBACK[sc.applicationId] = tempfile.mkdtemp(prefix="tidings-")
+        return _LOCAL_FALLBACK[sc.applicationId]
     raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
 
 
