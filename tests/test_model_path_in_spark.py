@@ -78,8 +78,9 @@ spark = (SparkSession.builder.master("local[2]").config("spark.sql.shuffle.parti
 spark.sparkContext.setLogLevel("ERROR")
 if not spark.conf.get("spark.checkpoint.dir", None):
     spark.conf.set("spark.checkpoint.dir", sys.argv[2])
-from tidings.plans import model
+from tidings.plans import model, streams
 base = sys.argv[1]
+indexed = streams.stream_summarise_to_index(spark, base).select("text", "Summary").collect()
 summaries = model.summarise_messages_model(spark, base)
 prompts = model.model_prompts(spark, base)
 s_rows = summaries.select("text", "Summary", "summariser").collect()
@@ -89,6 +90,7 @@ print(json.dumps({
     "summaries": [[r["text"], r["Summary"]] for r in s_rows],
     "rules": sorted({r["token_rule"] for r in p_rows}),
     "prompts": [[r["prompt"], r["n_tokens"], r["truncated"]] for r in p_rows],
+    "indexed": [[r["text"], r["Summary"]] for r in indexed],
 }))
 '''
 
@@ -110,6 +112,20 @@ def model_run(tmp_path_factory, sf0001):
     return json.loads(done.stdout.strip().splitlines()[-1])
 
 
+def expected_summary(text):
+    if text is None or text == "":
+        return "No text"
+    words = text.split()
+    return words[0].upper() if words else "EMPTY"
+
+
+def test_stream_to_index_uses_the_model(model_run, sf0001):
+    import pyarrow.parquet as pq
+
+    assert len(model_run["indexed"]) == pq.read_metadata(os.path.join(sf0001, "topic_records.parquet")).num_rows
+    assert all(summary == expected_summary(text) for text, summary in model_run["indexed"])
+
+
 def test_summaries_come_from_the_model_on_the_executors(model_run):
     assert model_run["summariser"] == ["t5-small"]
     for text, summary in model_run["summaries"]:
