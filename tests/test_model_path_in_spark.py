@@ -46,6 +46,11 @@ class AutoTokenizer:
         return "".join(chr(i) for i in ids if i != 1)
 
     def batch_decode(self, batch, skip_special_tokens=True):
+        import os
+        log = os.environ.get("STAND_IN_CALL_LOG")
+        if log:
+            with open(log, "a") as fh:
+                fh.write("x" * len(batch))
         out = []
         for ids in batch:
             text = "".join(chr(i) for i in ids if i != 1)
@@ -80,6 +85,9 @@ if not spark.conf.get("spark.checkpoint.dir", None):
     spark.conf.set("spark.checkpoint.dir", sys.argv[2])
 from tidings.plans import model, streams
 base = sys.argv[1]
+fanned = streams.fan_out_enriched_stream(spark, base).select("text").collect()
+with open(os.environ["STAND_IN_CALL_LOG"]) as fh:
+    fan_out_calls = len(fh.read())
 indexed = streams.stream_summarise_to_index(spark, base).select("text", "Summary").collect()
 summaries = model.summarise_messages_model(spark, base)
 prompts = model.model_prompts(spark, base)
@@ -91,6 +99,8 @@ print(json.dumps({
     "rules": sorted({r["token_rule"] for r in p_rows}),
     "prompts": [[r["prompt"], r["n_tokens"], r["truncated"]] for r in p_rows],
     "indexed": [[r["text"], r["Summary"]] for r in indexed],
+    "fan_out_calls": fan_out_calls,
+    "fan_out_texts": sum(1 for r in fanned if r["text"] not in (None, "")),
 }))
 '''
 
@@ -103,7 +113,11 @@ def model_run(tmp_path_factory, sf0001):
         (root / name / "__init__.py").write_text(textwrap.dedent(body))
     script = root / "run.py"
     script.write_text(SCRIPT)
-    env = dict(os.environ, PYTHONPATH=os.pathsep.join([str(root), REPO, os.environ.get("PYTHONPATH", "")]))
+    env = dict(
+        os.environ,
+        PYTHONPATH=os.pathsep.join([str(root), REPO, os.environ.get("PYTHONPATH", "")]),
+        STAND_IN_CALL_LOG=str(root / "calls.log"),
+    )
     done = subprocess.run(
         [sys.executable, str(script), sf0001, str(tmp_path_factory.mktemp("ckpt"))],
         env=env, capture_output=True, text=True, timeout=600,
@@ -119,6 +133,11 @@ def expected_summary(text):
     return words[0].upper() if words else "EMPTY"
 
 
+def test_fan_out_summarises_each_message_once(model_run):
+    assert model_run["fan_out_texts"] > 0
+    assert model_run["fan_out_calls"] == model_run["fan_out_texts"]
+
+
 def test_stream_to_index_uses_the_model(model_run, sf0001):
     import pyarrow.parquet as pq
 
