@@ -297,3 +297,15 @@ def test_readers_ignore_uncommitted_folders(spark, parts, scratch_dir):
             fh.write(b"not a finished file")
     assert rows(panels.read_current_panel(spark, out)) == before_panel
     assert rows(panels.read_partials(spark, out)) == before_totals
+
+
+def test_fast_dedupe_keeps_one_row_per_key_across_restart(spark, parts, sf0001, scratch_dir):
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for _ in range(2):
+        run(start_dedupe(log_stream(spark, str(parts / "log")), out, ckpt, smallest_offset=False))
+    got = spark.read.parquet(out)
+    from tidings.plans.message_log import parsed_topic
+
+    keys = parsed_topic(spark, sf0001).where(F.col("id_chat").isNotNull() & F.col("id_message").isNotNull())
+    assert got.count() == got.select("id_chat", "id_message").distinct().count()
+    assert got.count() == keys.select("id_chat", "id_message").distinct().count()
