@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidings.session import ensure_checkpoint_dir
 
 # Most surviving keys of a nested top-k level that are collected and broadcast; larger sets are joined.
 BROADCAST_KEY_LIMIT = 1000
@@ -62,13 +61,13 @@ def restrict_to_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], max_ke
     Small key sets (at most :data:`BROADCAST_KEY_LIMIT`) are collected once: they become per-column ``IN``
     filters that reach the Parquet scan (row groups without a surviving value are skipped) plus an exact
     broadcast semi join on an in-memory copy, so the plan that produced them is not re-run. Larger key sets
-    are checkpointed to the shared folder and joined without a broadcast.
+    (wide values such as message texts) stay distributed: a semi join whose strategy adaptive execution picks
+    from their measured size.
     """
     spark = rows.sparkSession
     on = list(on)
     if max_keys > BROADCAST_KEY_LIMIT:
-        ensure_checkpoint_dir(spark)
-        return rows.join(keys.select(*on).checkpoint(eager=True), on=on, how="left_semi")
+        return rows.join(keys.select(*on), on=on, how="left_semi")
     types = {f.name: f.dataType for f in keys.schema.fields}
     timestamps = [c for c in on if isinstance(types[c], (T.TimestampType, T.TimestampNTZType))]
     encoded = keys.select(*[F.unix_micros(c).alias(c) if c in timestamps else F.col(c) for c in on])
