@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.payload import CORRUPT_FIELD, corrupt_flag, decode_payload, encode_message, parse_message_raw
@@ -13,7 +13,7 @@ def filter_text_updates(updates: DataFrame) -> DataFrame:
     return updates.where(F.col("message").isNotNull() & F.col("message.text").isNotNull())
 
 
-def chat_display_name() -> F.Column:
+def chat_display_name() -> Column:
     """A chat's display name: its title, else the first name followed by the last name when present."""
     first = F.col("message.chat.first_name")
     person = F.when(first.isNotNull(), F.concat_ws(" ", first, F.col("message.chat.last_name")))
@@ -43,7 +43,7 @@ def normalize_updates(updates: DataFrame) -> DataFrame:
     return shape_updates(filter_text_updates(updates)).dropDuplicates(["update_id"])
 
 
-def sender_struct(username: str = "username", id_sender: str = "id_sender") -> F.Column:
+def sender_struct(username: str = "username", id_sender: str = "id_sender") -> Column:
     return F.struct(F.col(username).alias("username"), F.col(id_sender).alias("id_sender"))
 
 
