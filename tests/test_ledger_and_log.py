@@ -72,13 +72,16 @@ def test_due_replies_include_late_and_tied_messages(spark):
 class ScriptedSender(ReplySender):
     """Made-up platform answers for the test: chat 1 message 2 is rate-limited once, message 3 is forbidden."""
 
+    def __init__(self):
+        self.calls = 0
+
     def send(self, chat_id, reply_to_message_id, text):
         key = (chat_id, reply_to_message_id)
         if key == (1, 3):
             return SendResult(False, 403, "forbidden")
-        if key == (1, 2) and text == "s":
-            ScriptedSender.calls = getattr(ScriptedSender, "calls", 0) + 1
-            if ScriptedSender.calls == 1:
+        if key == (1, 2):
+            self.calls += 1
+            if self.calls == 1:
                 return SendResult(False, 429, "slow down")
         return SendResult(True)
 
