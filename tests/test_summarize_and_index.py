@@ -17,11 +17,13 @@ def recording_backend_factory(log_dir):
     """A fake model: records each batch it is given and every time it is built, answers upper-case."""
 
     def factory():
-        with open(os.path.join(log_dir, f"load-{os.getpid()}-{id(object())}"), "w") as fh:
+        import uuid
+
+        with open(os.path.join(log_dir, f"load-{os.getpid()}-{uuid.uuid4().hex}"), "w") as fh:
             fh.write("loaded")
 
         def run(texts):
-            with open(os.path.join(log_dir, f"batch-{os.getpid()}-{len(os.listdir(log_dir))}.json"), "w") as fh:
+            with open(os.path.join(log_dir, f"batch-{os.getpid()}-{uuid.uuid4().hex}.json"), "w") as fh:
                 json.dump(texts, fh)
             return [t.upper() for t in texts]
 
