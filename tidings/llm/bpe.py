@@ -29,7 +29,7 @@ from tidings.sources.tables import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The public split pattern that the rank file goes with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 500_000
+REMEMBERED = 1_200_000
 CHUNK_CHARS = 1 << 20
 
 _PLACE = (1 << 40) - 1

@@ -3,7 +3,8 @@
 Each piece's digest is added to three cells of a small table; a cell holds a count, the digests combined by exclusive
 or, and their checksums likewise. The difference of two tables holds the pieces that only one text has. Cells with one
 piece left give its digest, which is then taken out of its other cells, until the table is empty: the number of
-digests recovered tells how alike two texts are. If cells remain, the pair is tried again with a larger table.
+digests recovered tells how alike two texts are. If cells remain, the pair is tried again with a larger table. Only
+cells in use are stored, so wide tables cost no more than their digests and are empty after a few turns.
 
 Everything runs as DataFrame expressions, joins and aggregations, and a document's cells stay where its text is.
 """
@@ -18,8 +19,9 @@ from tidings.session import run_dir
 from tidings.sources.tables import read_table
 
 CELLS = 4
-TURNS = 12
-ROOM = 2.0
+TURNS = 5
+ROOM = 12.0
+SPARE = 64
 FEW_PIECES = 8
 
 # The tables of a document: its own, that of its edited text, the differences to this and to the next document, and one
@@ -73,7 +75,7 @@ def _compared(texts: DataFrame, order: DataFrame, room: float) -> DataFrame:
     digests = F.struct("n_chars", F.sha2("edited", 256).alias("sha"), piece_digests(F.col("text")).alias("a"), piece_digests(F.col("edited")).alias("b"), "c")
     rows = both.select("doc_id", "mark", F.inline(F.array(digests)))
 
-    wide = lambda expected: (F.ceil(expected * room / 3) + CELLS).cast("int")
+    wide = lambda expected: (F.ceil(expected * room / 3) + SPARE).cast("int")
     edit, next_ = wide((F.size("a") + F.size("b")) / 4), wide(F.size("a") + F.size("c"))
     few = F.lit(CELLS)
     put = [("a", 1, OWN, few), ("b", 1, EDITED, few), ("a", 1, TO_EDITED, edit), ("b", -1, TO_EDITED, edit), ("a", 1, TO_NEXT, next_), ("c", -1, TO_NEXT, next_)]
