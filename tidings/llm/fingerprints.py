@@ -22,6 +22,7 @@ CELLS = 4
 TURNS = 5
 ROOM = 12.0
 SPARE = 64
+SPLIT = 12  # a text has many cells, so tasks take fewer texts than elsewhere and keep their cells in memory
 FEW_PIECES = 8
 
 # The tables of a document: its own, that of its edited text, the differences to this and to the next document, and one
@@ -125,7 +126,8 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     placed = with_global_position(ids, [F.col("doc_id"), F.col("mark")])
     following = placed.select(F.col("doc_id").alias("next_id"), F.col("mark").alias("next_mark"), F.col("pos").alias("next_pos"))
     order = placed.join(following, F.col("pos") % max(1, placed.count()) + 1 == F.col("next_pos")).drop("pos", "next_pos")
-    texts = texts.dropDuplicates(["doc_id", "mark"])
+    parts = SPLIT * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.repartition(parts, "doc_id", "mark").dropDuplicates(["doc_id", "mark"])
     folder, room, done, todo = run_dir(spark, "fingerprints"), ROOM, [], order
     while True:
         path = f"{folder}/room={room:g}"

@@ -6,7 +6,8 @@ directly. All coordinates get filled, however small the set, and the share of eq
 around the Jaccard similarity as for independent hash functions. Documents that agree in a whole band of coordinates
 are compared by their full shingle sets.
 
-With 32 bands of 5 coordinates, a pair of similarity 0.8 is missed with a chance of 3 in a million.
+With 60 bands of 8 coordinates, a pair of similarity 0.8 is missed with a chance of 2 in 100,000, and of the pairs that
+share a common passage but have a similarity of 0.3, one in 250 is compared.
 
 Groups of copies never become all their pairs. Equal sets are one class. In each band, classes are first compared with
 the smallest of them only; those still in different components afterwards are compared with each other.
@@ -26,8 +27,8 @@ from tidings.llm.hashing import Words, mixed, prefix_sums, range_hashes, signed,
 from tidings.session import ensure_checkpoint_dir, ship_package
 from tidings.sources.tables import read_table
 
-BANDS = 32
-ROWS = 5
+BANDS = 60
+ROWS = 8
 _EMPTY = np.uint64(2**64 - 1)
 
 
