@@ -69,8 +69,8 @@ def test_index_stream_restart_adds_nothing(spark, parts, sf0001, scratch_dir):
 def test_fan_out_sinks_agree(spark, parts, sf0001, scratch_dir):
     out = scratch_dir
     args = (ExtractiveSummarizer(), f"{out}/index", f"{out}/log", f"{out}/ckpt")
-    run(start_fan_out(log_stream(spark, str(parts / "log")), *args, console_rows=1))
-    run(start_fan_out(log_stream(spark, str(parts / "log")), *args, console_rows=1))
+    run(start_fan_out(log_stream(spark, str(parts / "log")), *args))
+    run(start_fan_out(log_stream(spark, str(parts / "log")), *args))
     stored = spark.read.parquet(f"{out}/index").select(*INDEX_COLUMNS)
     batch = enrich_log_records(spark.read.parquet(os.path.join(sf0001, "topic_records.parquet")))
     assert rows(stored) == rows(batch)
@@ -227,7 +227,7 @@ def test_failing_sink_stops_fan_out(spark, parts, scratch_dir):
         fh.write("a file where the text log folder should be")
     query = start_fan_out(
         log_stream(spark, str(parts / "log")), ExtractiveSummarizer(), f"{scratch_dir}/index", blocker,
-        f"{scratch_dir}/ckpt", console_rows=1,
+        f"{scratch_dir}/ckpt",
     )
     with pytest.raises(StreamingQueryException):
         query.awaitTermination()

@@ -14,7 +14,8 @@ from tidings.schemas import MESSAGE_SCHEMA
 CORRUPT_FIELD = "_corrupt_record"
 _CORRUPT = CORRUPT_FIELD
 _PARSE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_NULL = "^[ \\t\\r\\n]*null[ \\t\\r\\n]*\\z"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 
 def decode_payload(value: Column) -> Column:
@@ -29,13 +30,13 @@ def parse_message_raw(text: Column) -> Column:
 
 def corrupt_flag(corrupt_record: Column, text: Column) -> Column:
     """``corrupt`` from the parser's corrupt-record field; the JSON literal ``null`` is an empty record."""
-    return F.coalesce(corrupt_record.isNotNull() & (F.trim(text) != F.lit("null")), F.lit(False))
+    return F.coalesce(corrupt_record.isNotNull() & ~text.rlike(_NULL), F.lit(False))
 
 
 def parse_message(text: Column) -> Column:
     """Parse a JSON message against the six-field schema; returns a struct with the fields and ``corrupt``."""
     m = parse_message_raw(text)
-    corrupt = m.getField(_CORRUPT).isNotNull() & (F.trim(text) != F.lit("null"))
+    corrupt = m.getField(_CORRUPT).isNotNull() & ~text.rlike(_NULL)
     return F.struct(
         m.getField("id_message").alias("id_message"),
         m.getField("text").alias("text"),

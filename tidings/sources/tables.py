@@ -28,6 +28,10 @@ _SCHEMAS = {
 }
 
 
+# Spark's file source skips files that are a week older than the newest one unless told otherwise.
+ANY_AGE = "36500d"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -61,13 +65,23 @@ def stream_table(
     file_glob: str = "*.parquet",
     max_files: int | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of ``folder`` whose names match ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A streaming DataFrame over the Parquet files of ``folder`` whose names match ``file_glob``, however old."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(folder)
 
 
+def stream_location(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    """The folder to stream a stored table from, and the names of its files: a table is one file or a folder of them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(base_dir, name), "*.parquet"
+    return base_dir, f"{name}.parquet"
+
+
 def stream_stored_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream one stored table of ``base_dir`` (its single file, or new files with that name)."""
-    return stream_table(spark, base_dir, _SCHEMAS[name], f"{name}.parquet", max_files)
+    """Stream the whole of one stored table of ``base_dir``."""
+    folder, file_glob = stream_location(spark, base_dir, name)
+    return stream_table(spark, folder, _SCHEMAS[name], file_glob, max_files)
