@@ -14,7 +14,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     so no task gathers the links of one id, and their number never grows.
     """
     links = _downward(links.select("a", "b"))
-    seen = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -22,10 +21,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("l"))
         links = _downward(small.select(F.col("l.a").alias("a"), F.col("l.m").alias("b"))).checkpoint()
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("up")), F.struct(F.col("b").alias("id"), F.lit(0).alias("up")))).alias("e"))
+        ups = ends.groupBy("e.id").agg(F.sum("e.up").alias("ups"), F.min("e.up").alias("least"))
+        if ups.filter("ups > 1 or (ups = 1 and least = 0)").isEmpty():  # each id hangs on one that hangs on none
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        seen = state
 
 
 def _downward(links: DataFrame) -> DataFrame:
