@@ -59,7 +59,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     The rank file lies in the folder that ``TOKENIZER_DIR`` names.
     """
     rows = encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), ("doc_id", "lang", "source"))
-    return rows.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", F.decode("decoded", F.lit("UTF-8")).alias("text"))
+    return rows.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [
