@@ -11,9 +11,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two long columns, ``a`` and ``b``, in any order. Large-star and small-star steps take turns: each
     hangs the neighbours of an id on their smallest one, until only stars are left. A step needs joins and minima alone,
-    so no task gathers the links of one id, and their number never grows.
+    so no task gathers the links of one id, and their number never grows. Each step reads the links several times, so
+    they are stored first: their own plan then runs once and stays out of the steps' plans.
     """
-    links = _downward(links.select("a", "b"))
+    links = _downward(links.select("a", "b")).checkpoint()
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
