@@ -178,3 +178,30 @@ def test_reply_latency_per_chat(spark):
     assert set(got) == {1}
     assert got[1]["delivered"] == 2 and got[1]["mean_latency_seconds"] == 45.0
     assert got[1]["max_latency_seconds"] == 60.0 and got[1]["p50_latency_seconds"] == 30.0
+
+
+class RefusingSender:
+    """Made-up platform for the test: refuses replies in chat 2 for good and accepts all others."""
+
+    def send(self, chat_id, reply_to_message_id, text):
+        from tidings.sinks.replies import SendResult
+
+        return SendResult(False, 403, "forbidden") if chat_id == 2 else SendResult(True)
+
+
+def test_repeated_delivery_runs_share_one_ledger(spark, tmp_path):
+    from tidings.plans.replies import deliver_owed_replies
+    from tidings.schemas import REPLY_ATTEMPT_SCHEMA
+
+    index = spark.sql(
+        "select * from values (1L, 7, 'late', timestamp'2024-01-02'), (1L, 8, 'early', timestamp'2024-01-01'),"
+        " (2L, 7, 'refused', timestamp'2024-01-01') as t(id_chat, id_message, Summary, event_time)"
+    )
+    none = spark.createDataFrame([], REPLY_ATTEMPT_SCHEMA)
+    ledger, dead = f"file://{tmp_path}/ledger", f"file://{tmp_path}/dead"
+    for turn in range(1, 8):
+        logged = deliver_owed_replies(spark, index, none, ledger, RefusingSender, dead).collect()
+        sent = sorted((r for r in logged if r.ok), key=lambda r: r.attempted_at)
+        assert [r.text for r in sent] == ["early", "late"]
+        assert sum(not r.ok for r in logged) == min(turn, 5)
+        assert spark.read.parquet(dead).count() == (turn >= 5)

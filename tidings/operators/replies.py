@@ -78,6 +78,13 @@ def settled_keys(attempts: DataFrame, max_failures: int = MAX_FAILURES) -> DataF
     return s.where((F.col("sends") > 0) | (F.col("failures") >= max_failures)).select(*REPLY_KEY)
 
 
+def unsettled_replies(attempts: DataFrame, max_failures: int = MAX_FAILURES) -> DataFrame:
+    """``chat_id, reply_to_message_id, text`` of replies that failed but have attempts left, with the text last sent."""
+    latest = F.max_by("text", F.struct("attempted_at", "attempt_id")).alias("text")
+    texts = attempts.groupBy(*REPLY_KEY).agg(latest)
+    return texts.join(settled_keys(attempts, max_failures), REPLY_KEY, "left_anti")
+
+
 def index_reply_candidates(index: DataFrame) -> DataFrame:
     """One candidate per indexed ``(id_chat, id_message)`` with an event time: earliest time, one summary."""
     rows = index.where(F.col("id_chat").isNotNull() & F.col("id_message").isNotNull() & F.col("event_time").isNotNull())

@@ -15,7 +15,7 @@ from tidings.operators.replies import (
     reply_latency,
 )
 from tidings.session import run_dir
-from tidings.sinks.replies import DryRunSender, ReplySender, deliver
+from tidings.sinks.replies import DryRunSender, ReplySender, deliver, read_ledger, record_dead_letters
 from tidings.sources.tables import read_index, read_table
 
 
@@ -101,21 +101,20 @@ def deliver_owed_replies(
     sender_factory=DryRunSender,
     dead_letter_path: str | None = None,
 ) -> DataFrame:
-    """Send every owed reply (per chat in order), append each attempt to the ledger, return the new attempts.
+    """Send every owed reply (per chat in order), append each attempt to the ledger and return the ledger.
 
-    Replies with earlier failures only get the attempts they have left before the dead-letter limit; with
-    ``dead_letter_path`` the replies that reached the limit (earlier attempts included) are written there.
+    ``attempts`` are those logged elsewhere before; the ledger's own count too, so a further run on it sends no
+    delivered reply again. Each run takes up refused replies once more until they reach the dead-letter limit; with
+    ``dead_letter_path`` those are then added to the table there, each once.
     """
-    feed = owed_reply_feed(index, attempts)
-    failures = attempt_summary(attempts).select(*REPLY_KEY, "failures")
-    todo = feed.join(failures, REPLY_KEY, "left").fillna({"failures": 0})
-    new_attempts = deliver(todo, sender_factory)
-    new_attempts.write.mode("append").parquet(ledger_path)
-    logged = spark.read.parquet(ledger_path)
+    history = attempts.unionByName(read_ledger(spark, ledger_path))
+    failures = attempt_summary(history).select(*REPLY_KEY, "failures")
+    todo = owed_reply_feed(index, history).join(failures, REPLY_KEY, "left").fillna({"failures": 0})
+    deliver(todo, sender_factory).write.mode("append").parquet(ledger_path)
+    logged = read_ledger(spark, ledger_path)
     if dead_letter_path:
-        touched = logged.select(*REPLY_KEY).distinct()
-        history = attempts.unionByName(logged).join(touched, REPLY_KEY, "left_semi")
-        dead_letters(history).write.parquet(dead_letter_path)
+        tried = logged.select(*REPLY_KEY).distinct()
+        record_dead_letters(attempts.unionByName(logged).join(tried, REPLY_KEY, "left_semi"), dead_letter_path)
     return logged
 
 

@@ -22,12 +22,13 @@ from dataclasses import dataclass
 from urllib import error, request
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.operators.replies import MAX_FAILURES, order_for_delivery
+from tidings.operators.replies import MAX_FAILURES, REPLY_KEY, dead_letters, order_for_delivery
 from tidings.schemas import REPLY_ATTEMPT_SCHEMA
 from tidings.session import ship_package
+from tidings.sinks.once import path_exists
 
 TRANSIENT_ERRORS = (429, 500, 502, 503, 504)
 
@@ -71,10 +72,14 @@ class BotApiSender(ReplySender):
 
 
 class DryRunSender(ReplySender):
-    """Accepts every reply without contacting anything; for rehearsing a delivery run."""
+    """Accepts every reply without contacting anything; for rehearsing a delivery run.
+
+    Its ledger rows say so in ``description``. Give a rehearsal its own ledger: a real run on the same one would take
+    these replies for delivered.
+    """
 
     def send(self, chat_id: int, reply_to_message_id: int, text: str) -> SendResult:
-        return SendResult(True)
+        return SendResult(True, description="dry run")
 
 
 def _new_attempt_id() -> int:
@@ -134,3 +139,19 @@ def deliver(
         feed = feed.withColumn("failures", F.lit(0).cast("bigint"))
     ordered = order_for_delivery(feed.select("chat_id", "reply_to_message_id", "text", "seq", "failures"))
     return ordered.mapInPandas(_send_partition(sender_factory, backoff_seconds, max_failures), REPLY_ATTEMPT_SCHEMA)
+
+
+def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The attempts logged so far; empty when nothing has been logged yet."""
+    if not path_exists(spark, ledger_path):
+        return spark.createDataFrame([], REPLY_ATTEMPT_SCHEMA)
+    return spark.read.schema(REPLY_ATTEMPT_SCHEMA).parquet(ledger_path)
+
+
+def record_dead_letters(attempts: DataFrame, path: str, max_failures: int = MAX_FAILURES) -> None:
+    """Append the given-up replies among ``attempts`` to the dead-letter table, each reply once over all runs."""
+    dead = dead_letters(attempts, max_failures)
+    if path_exists(attempts.sparkSession, path):
+        known = attempts.sparkSession.read.schema(dead.schema).parquet(path)
+        dead = dead.join(known.select(*REPLY_KEY), REPLY_KEY, "left_anti")
+    dead.write.mode("append").parquet(path)

@@ -1,32 +1,22 @@
 """Deliver replies from a streaming outbox and log every attempt to the reply ledger.
 
 Each micro-batch drops replies the ledger has already settled (delivered, or failed the maximum number of
-times), sends the rest per chat in arrival order, and appends the attempts to the ledger. A batch replayed
-after a failure therefore skips replies it already delivered; only a reply whose send succeeded just before
-a crash, and before its ledger row was written, can go out twice.
+times), takes up those that failed earlier and have attempts left, sends them per chat in the order of their
+messages, and appends the attempts to the ledger. A batch replayed after a failure therefore skips replies it
+already delivered; only a reply whose send succeeded just before a crash, and before its ledger row was
+written, can go out twice.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidings.operators.replies import MAX_FAILURES, REPLY_KEY, attempt_summary, dead_letters, settled_keys
-from tidings.schemas import REPLY_ATTEMPT_SCHEMA
-from tidings.sinks.once import write_parquet_once
-from tidings.sinks.replies import ReplySender, deliver
-
-
-def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """The attempts logged so far; empty when nothing has been logged yet."""
-    local = ledger_path[len("file:"):] if ledger_path.startswith("file:") else ledger_path
-    if "://" not in ledger_path and not os.path.exists(local):
-        return spark.createDataFrame([], REPLY_ATTEMPT_SCHEMA)
-    return spark.read.schema(REPLY_ATTEMPT_SCHEMA).parquet(ledger_path)
+from tidings.operators.replies import MAX_FAILURES, REPLY_KEY, attempt_summary, unsettled_replies
+from tidings.sinks.replies import ReplySender, deliver, read_ledger, record_dead_letters
 
 
 def start_reply_delivery(
@@ -41,26 +31,21 @@ def start_reply_delivery(
 ) -> StreamingQuery:
     """Send the replies of a streaming outbox (``chat_id, reply_to_message_id, text``).
 
-    With ``dead_letter_path``, the replies of each batch that have reached ``max_failures`` failures without a
-    success are written to ``<dead_letter_path>/batch_id=<id>`` once.
+    A chat numbers its messages as they come, so the message id gives the order within a chat. With
+    ``dead_letter_path``, replies that have reached ``max_failures`` failures without a success are added to the table
+    there, each once. Failed replies are taken up again with the next batch; with no new replies there is none.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ledger = read_ledger(spark, ledger_path)
-        keys = batch.select(*REPLY_KEY).distinct()
-        history = ledger.join(keys, REPLY_KEY, "left_semi")
-        owed = batch.join(settled_keys(history, max_failures), REPLY_KEY, "left_anti")
-        failures = attempt_summary(history).select(*REPLY_KEY, "failures")
-        todo = (
-            owed.join(failures, REPLY_KEY, "left")
-            .fillna({"failures": 0})
-            .withColumn("seq", F.monotonically_increasing_id())
-        )
-        deliver(todo, sender_factory, backoff_seconds, max_failures).write.mode("append").parquet(ledger_path)
+        ledger = read_ledger(batch.sparkSession, ledger_path)
+        fresh = batch.select(*REPLY_KEY, "text").join(ledger.select(*REPLY_KEY), REPLY_KEY, "left_anti")
+        failures = attempt_summary(ledger).select(*REPLY_KEY, "failures")
+        again = unsettled_replies(ledger, max_failures).join(failures, REPLY_KEY)
+        todo = fresh.dropDuplicates(REPLY_KEY).withColumn("failures", F.lit(0).cast("bigint")).unionByName(again)
+        ordered = todo.withColumn("seq", F.col("reply_to_message_id"))
+        deliver(ordered, sender_factory, backoff_seconds, max_failures).write.mode("append").parquet(ledger_path)
         if dead_letter_path:
-            after = read_ledger(spark, ledger_path).join(keys, REPLY_KEY, "left_semi")
-            write_parquet_once(dead_letters(after, max_failures), f"{dead_letter_path}/batch_id={batch_id}")
+            record_dead_letters(read_ledger(batch.sparkSession, ledger_path), dead_letter_path, max_failures)
 
     writer = outbox.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
