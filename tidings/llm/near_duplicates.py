@@ -10,7 +10,9 @@ With 60 bands of 8 coordinates, a pair of similarity 0.8 is missed with a chance
 share a common passage but have a similarity of 0.3, one in 250 is compared.
 
 Groups of copies never become all their pairs. Equal sets are one class. In each band, classes are first compared with
-the smallest of them only; those still in different components afterwards are compared with each other.
+the smallest of them only; those still in different components afterwards are compared with each other. Parity bitmaps
+keep that from becoming a flood of full comparisons: a bit that differs between two bitmaps stands for at least one
+shingle that only one of the sets holds, so a pair with too many such bits can't be similar enough and is never formed.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from tidings.sources.tables import read_table
 
 BANDS = 60
 ROWS = 8
+PARITY_WORDS = 8
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -62,6 +65,15 @@ def sketches(shingles: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def parity_bitmaps(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set, ``PARITY_WORDS`` integers whose bits say whether an odd number of its shingles fell on them."""
+    out = np.zeros((len(bounds) - 1) * PARITY_WORDS, np.uint64)
+    thrown = mixed(shingles)
+    at = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * PARITY_WORDS + ((thrown >> np.uint64(6)) % np.uint64(PARITY_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(out, at, np.uint64(1) << (thrown & np.uint64(63)))
+    return out
+
+
 def _features(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     """``doc_id``, the set's size, two checksums that identify it, and one key for each band."""
 
@@ -86,9 +98,11 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
             for slice_ in word_slices(batch.column(1), lower=True):
                 found, bounds = shingle_sets(slice_, size)
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), signed(found))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(slice_.first_row, len(bounds) - 1), lists], names=["id", "shingles"])
+                ends = pa.array(np.arange(len(bounds), dtype=np.int32) * PARITY_WORDS)
+                parity = pa.ListArray.from_arrays(ends, signed(parity_bitmaps(found, bounds)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(slice_.first_row, len(bounds) - 1), lists, parity], names=["id", "shingles", "parity"])
 
-    return docs.select("doc_id", "text").mapInArrow(collect, "id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(collect, "id long, shingles array<long>, parity array<long>")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -121,8 +135,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     counts = placed.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("held"))
     split = counts.groupBy("band", "key").agg(F.max(F.struct("held", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts")).filter("parts > 1")
     placed = placed.filter(F.col("id") != F.col("hub.id")).join(split.drop("parts"), ["band", "key"]).select("band", "key", "id", "n", "component", "main")
-    rest = placed.filter("component != main").select("band", "key", F.col("id").alias("a"), F.col("n").alias("m"), F.col("component").alias("part"))
-    across = rest.join(placed, ["band", "key"]).filter((F.col("part") != F.col("component")) & alike(F.col("m"), F.col("n")))
+    placed = placed.join(sets.select("id", "parity"), "id").checkpoint()
+    rest = placed.filter("component != main").select("band", "key", F.col("id").alias("a"), F.col("n").alias("m"), F.col("component").alias("part"), F.col("parity").alias("odd"))
+    apart = sum(F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("parity")[i])) for i in range(PARITY_WORDS))  # at most the shingles held by one alone
+    close = apart * (100 + percent) <= (F.col("m") + F.col("n")) * (100 - percent)
+    across = rest.join(placed, ["band", "key"]).filter((F.col("part") != F.col("component")) & alike(F.col("m"), F.col("n")) & close)
     more = linked(across.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")))
     joined = connected_components(stars.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
     of_class = classes.select("n", "x", "y", F.col("least.doc_id").alias("id")).join(joined, "id", "left")
