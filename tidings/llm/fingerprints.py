@@ -1,6 +1,6 @@
-"""Document fingerprints: invertible Bloom lookup sketches of a text's pieces.
+"""Document fingerprints: invertible Bloom lookup sketches of a text's words.
 
-Each piece's digest is added to three cells of a small table; a cell holds a count, the digests combined by exclusive
+Each word's digest is added to three cells of a small table; a cell holds a count, the digests combined by exclusive
 or, and their checksums likewise. The difference of two tables holds the pieces that only one text has. Cells with one
 piece left give its digest, which is then taken out of its other cells, until the table is empty: the number of
 digests recovered tells how alike two texts are. If cells remain, the pair is tried again with a larger table. Only
@@ -23,7 +23,6 @@ TURNS = 5
 ROOM = 12.0
 SPARE = 64
 SPLIT = 12  # a text has many cells, so tasks take fewer texts than elsewhere and keep their cells in memory
-FEW_PIECES = 8
 
 # The tables of a document: its own, that of its edited text, the differences to this and to the next document, and one
 # that carries the length (cell 4) and the SHA-256 digest of the edited text (cells 0 to 3) along with the cells.
@@ -31,11 +30,9 @@ OWN, EDITED, TO_EDITED, TO_NEXT, FACTS = range(5)
 
 
 def piece_digests(text: Column) -> Column:
-    """Distinct digests of the text's clauses and lines, or of its words if it has fewer than ``FEW_PIECES`` of them."""
-    cut = lambda pattern: F.filter(F.split(text, pattern), lambda p: p != "")
-    digests = lambda pieces: F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
-    clauses = cut("[.,;:!?\\n]+\\s*")
-    return F.when(F.size(clauses) < FEW_PIECES, digests(cut("\\s+"))).otherwise(digests(clauses))
+    """Distinct digests of the text's words: what stands between blanks and punctuation, in texts of any length."""
+    words = F.filter(F.split(text, "[\\s.,;:!?。，、；：！？]+"), lambda w: w != "")
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
 def _cell(digest: Column, part: int, size: Column) -> Column:
@@ -116,7 +113,7 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
 
     The edited text replaces the last quarter of the characters by the first as many of the next document by doc_id;
     the first document follows the last. A fingerprint lists the cells of the text's table (cell, count, digests,
-    checksums), so equal texts have equal ones. Likeness is the share of common pieces in all pieces of both texts, 1
+    checksums), so equal texts have equal ones. Likeness is the share of common words in all words of both texts, 1
     if neither has any. Null texts count as empty. Rows without a doc_id are left out, and rows that repeat a doc_id and
     text count once.
     """
