@@ -4,6 +4,9 @@ A line that several documents share leads each of them to the first that holds i
 one link for each document, so no line is too frequent to be used. Each pair of documents found in this way is aligned
 by patience diff on line hashes: lines that occur once in both anchor the alignment, the longest increasing run of
 anchors is kept, and each anchor grows over equal neighbours.
+
+An alignment leaves out blocks that stand in another order, and blocks that only a document without a link holds. These
+are found by their shortest runs of lines that are long enough to go: each run that an earlier document holds is deleted.
 """
 
 from __future__ import annotations
@@ -69,6 +72,19 @@ def patience_blocks(early: list[int], late: list[int]) -> list[tuple[int, int]]:
     return blocks
 
 
+def shortest_runs(chars: list[int], least_chars: int) -> set[tuple[int, int]]:
+    """The runs of lines (first line, end) that lose ``least_chars`` characters if their first or their last line is left out.
+
+    For each line there is the shortest run that starts with it and the shortest that ends with it. Together they cover
+    every line of every block that is long enough. Runs that start or end with an empty line are left out, as shorter ones do.
+    """
+    total = np.concatenate([[0], np.cumsum(chars)])
+    ends = np.searchsorted(total, total[:-1] + least_chars)
+    starts = np.searchsorted(total, total[1:] - least_chars, "right") - 1
+    runs = {(i, int(end)) for i, end in enumerate(ends) if chars[i] and end <= len(chars)}
+    return runs | {(int(start), i + 1) for i, start in enumerate(starts) if chars[i] and start >= 0}
+
+
 def shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``doc_id`` and ``gone``: the numbers (from 0) of the lines that an earlier document makes redundant."""
     ship_package(docs.sparkSession)
@@ -90,7 +106,20 @@ def shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
 
     early = held.select(F.col("doc_id").alias("early"), F.col("lines.hash").alias("before"))
     both = pairs.join(early, "early").join(held, "doc_id").select("doc_id", "before", F.col("lines.hash").alias("own"), F.col("lines.chars").alias("chars"))
-    found = both.mapInArrow(align, "doc_id long, gone array<int>").select("doc_id", F.explode("gone").alias("line"))
+    aligned = both.mapInArrow(align, "doc_id long, gone array<int>").select("doc_id", F.explode("gone").alias("line"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, own, chars in zip(*(column.to_pylist() for column in batch.columns)):
+                runs = sorted(shortest_runs(chars, least_chars))
+                columns = [[doc_id] * len(runs), [start for start, _ in runs], [own[start:end] for start, end in runs]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.list_(pa.int64())))], names=["doc_id", "start", "run"])
+
+    runs = held.select("doc_id", "lines.hash", "lines.chars").mapInArrow(cut, "doc_id long, start int, run array<long>")
+    runs = runs.select("doc_id", "start", F.size("run").alias("size"), F.xxhash64("run").alias("run"))
+    holder = runs.groupBy("run").agg(F.min("doc_id").alias("early"), F.max("doc_id").alias("last")).filter("early < last").drop("last")
+    again = runs.join(holder, "run").filter("doc_id > early").select("doc_id", F.explode(F.sequence("start", F.expr("start + size - 1"))).alias("line"))
+    found = aligned.union(again)
     return found.groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
 
 
