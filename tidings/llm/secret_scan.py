@@ -22,14 +22,18 @@ KINDS = ("assign", "access", "hex", "novel")
 AROUND = 200
 NEAR = 60
 NOVELTY = 0.75
+PART = 64
 
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
-# Words that announce a secret in code, settings and logs.
-_SENSITIVE = ("passw", "secret", "token", "apikey", "api_key", "credential", "authorization", "bearer", "private_key", "access_key", "client_id", "signature")
+# Long strings, and the short last line of a key block.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}|(?<=\n)[A-Za-z0-9+/=]+(?=\r?\n-----END)")
+# Words that announce a secret in code, settings, headers and logs.
+_SENSITIVE = re.compile(r"passw|secret|token|credential|authorization|bearer|signature|(?:api|private|access)[\x20_-]?key|client[\x20_-]?id")
+# What may stand between the parts of one secret, such as line ends, quotes and dots.
+_JOINT = re.compile(r"[^A-Za-z0-9]{0,12}")
 # Identifiers that are common in code and settings, so that they do not count as novel.
 _IDENTIFIERS = (
     "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 0123456789abcdef 1234567890 "
@@ -41,6 +45,13 @@ _IDENTIFIERS = (
     "your_api_key_here changeme placeholder example xxxxxxxxxxxxxxxxxxxxxxxx 00000000000000000000 "
     "January February March April May June July August September October November December 2020 2021 2022 2023 2024"
 ).encode()
+# Plain prose that fills up short surroundings, so that the letters of ordinary words are cheap there as well.
+_PROSE = (
+    "When the rain had stopped, people went back to their gardens and looked at what was left of the old wall. Nobody could "
+    "say how long it had been there, but most of them thought that a mason from another village built it for his brother. "
+    "In summer children used to climb over it, quickly and without noise, to pick a few plums; later the whole family would "
+    "sit down by the river, share bread and cheese, and tell each other stories until night fell."
+).encode()
 
 
 class NoveltyMeter:
@@ -50,10 +61,16 @@ class NoveltyMeter:
         primer = zstandard.ZstdCompressionDict(_IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._size = zstandard.ZstdCompressor(level=9, dict_data=primer, write_content_size=False, write_dict_id=False)
 
-    def __call__(self, text: str, start: int, end: int) -> float:
-        around = (text[max(0, start - AROUND) : start] + text[end : end + AROUND]).encode("utf-8", "replace")
-        string = text[start:end].encode()
-        return (len(self._size.compress(around + string)) - len(self._size.compress(around))) / len(string)
+    def __call__(self, text: str, start: int, end: int, first: int, last: int) -> float:
+        """The novelty of text[start:end] in the surroundings of text[first:last], the whole secret that it is a part of.
+
+        Random strings make their like cheaper, so long ones are measured in parts, each without the others.
+        """
+        around = (text[max(0, first - AROUND) : first] + text[last : last + AROUND]).encode("utf-8", "replace")
+        around = _PROSE[: max(0, 2 * AROUND - len(around))] + around
+        plain = len(self._size.compress(around))
+        parts = [text[i : min(i + PART, end)].encode() for i in range(start, end, PART)]
+        return sum(len(self._size.compress(around + part)) - plain for part in parts) / (end - start)
 
 
 def find_secrets(text: str, novelty: NoveltyMeter) -> list[tuple[int, int, int]]:
@@ -65,12 +82,18 @@ def find_secrets(text: str, novelty: NoveltyMeter) -> list[tuple[int, int, int]]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    if any(w in low for w in _SENSITIVE):
+    if _SENSITIVE.search(low):
+        fixed, groups = sorted((start, end) for start, _, end in found), []
         for m in _CANDIDATE.finditer(text):
-            before = text[max(0, m.start() - NEAR) : m.start()].lower()
-            known = any(start < m.end() and m.start() < end for start, _, end in found)
-            if not known and any(w in before for w in _SENSITIVE) and novelty(text, *m.span()) >= NOVELTY:
-                found.append((m.start(), 3, m.end()))
+            if groups and _JOINT.fullmatch(text, groups[-1][-1][1], m.start()):
+                groups[-1].append(m.span())
+            elif _SENSITIVE.search(text[max(0, m.start() - NEAR) : m.start()].lower()):
+                groups.append([m.span()])
+        for group in groups:
+            for start, end in group:
+                known = any(s < end and start < e for s, e in fixed)
+                if not known and novelty(text, start, end, group[0][0], group[-1][1]) >= NOVELTY:
+                    found.append((start, 3, end))
     return sorted(found)
 
 
