@@ -1,9 +1,9 @@
 """Licence scan: compare passages of text with licence templates by the Dice coefficient of their word bigrams.
 
-Texts and templates are normalised to lower-case words. A passage starts at a line or sentence and is as long as the
-template. Two size bounds prune the work without losing a match: a passage that is too short for a template is never
-compared with it, and a text that holds none of the templates' telling words is left out, because what remains of any
-template is too small to reach the threshold.
+Texts and templates are normalised to lower-case words. A passage starts at any word that begins a bigram of
+the template and is as long as the template. Two bounds prune the work without losing a match: a text is compared only with
+templates of which it holds enough bigrams, and a text that holds none of the templates' telling words is left out, because
+what remains of any template is too small to reach the threshold.
 
 Everything runs as DataFrame expressions.
 """
@@ -43,10 +43,26 @@ TEMPLATES = [
         conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
         list of conditions and the following disclaimer in the documentation and/or other materials provided with the
         distribution."""),
+    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+        list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission."""),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
         any later version."""),
+    ("AGPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+        option) any later version."""),
+    ("GPL-2.0-or-later", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+        General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option)
+        any later version."""),
+    ("LGPL-2.1-or-later", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your
+        option) any later version."""),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
@@ -100,36 +116,42 @@ def _template_column(templates: list[tuple[str, str]]) -> Column:
 def licence_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
     """One row for each document and licence found in it: ``doc_id``, ``licence``, ``dice`` and ``passage``.
 
-    Each passage counts for the template nearest to it (of equal ones, the last by name). ``dice`` is the licence's best
-    score in the document and ``passage`` the first line or sentence with it, counted from 0 over those that hold a
-    word. Documents without a licence, null and empty texts give no row; rows that repeat a ``doc_id`` count as one
-    document.
+    Of templates that match overlapping passages, one that shares more bigrams there and holds the other's too takes the
+    place of the other. ``dice`` is the licence's best score in the document and ``passage`` the line or sentence in which the
+    first passage with it starts, counted from 0 over those that hold a word. Documents without a licence, null and empty texts
+    give no row; rows that repeat a ``doc_id`` count as one document.
     """
-    most = max(len(normalised_words(text)) for _, text in templates)
     once = lambda value, use: F.transform(F.array(value), use)[0]  # computes a value once for several uses
+    held = lambda **columns: F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))  # computes columns once
     low = F.lower("text")
     words = F.transform(F.split(low, "\n|(?<=[.!?:;])\\s"), lambda p: F.regexp_extract_all(p, F.lit(_WORD), 0))
-    pieces = docs.filter(low.rlike(f"\\b(?:{'|'.join(telling_words(templates, threshold))})\\b")).select(
-        "doc_id", F.inline(F.array(F.struct(F.filter(words, lambda p: F.size(p) > 0).alias("pieces"), _template_column(templates).alias("templates"))))
-    )
-
-    def pairs(i: Column) -> Column:
-        joined = lambda w: F.slice(F.zip_with(w, F.slice(w, 2, most), lambda a, b: F.concat_ws(" ", a, b)), 1, F.size(w) - 1)
-        return once(F.slice(F.flatten(F.slice("pieces", i + 1, most)), 1, most), joined)
-
-    def dice(own: Column, template: Column) -> Column:
-        return once(
-            F.array_distinct(F.slice(own, 1, template["words"] - 1)),
-            lambda o: 2 * F.size(F.array_intersect(o, template["pairs"])) / (F.size(o) + F.size(template["pairs"])),
-        )
-
-    def nearest(i: Column, own: Column) -> Column:
-        fits = F.filter("templates", lambda t: F.size(own) >= F.size(t["pairs"]) * (threshold / (2 - threshold)))
-        return F.array_max(F.transform(fits, lambda t: F.struct(dice(own, t).alias("dice"), t["name"].alias("licence"), (-i).alias("back"))))
-
-    passages = F.transform(F.sequence(F.lit(0), F.size("pieces") - 1), lambda i: once(pairs(i), lambda own: nearest(i, own)))
-    scored = pieces.filter(F.size("pieces") > 0).select("doc_id", F.explode(F.filter(passages, lambda p: p["dice"] >= threshold)).alias("p"))
-    best = scored.groupBy("doc_id", "p.licence").agg(F.max(F.struct("p.dice", "p.back")).alias("best"))
+    pieces = docs.filter(low.rlike(f"\\b(?:{'|'.join(telling_words(templates, threshold))})\\b")).select("doc_id", held(pieces=F.filter(words, lambda p: F.size(p) > 0)))
+    numbers = F.flatten(F.transform("pieces", lambda p, i: F.array_repeat(i, F.size(p))))
+    joined = lambda w: F.slice(F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b)), 1, F.size(w) - 1)
+    texts = pieces.filter(F.size("pieces") > 0).select("doc_id", held(numbers=numbers, pairs=once(F.flatten("pieces"), joined)))
+    enough = lambda t: F.size(F.array_intersect("pairs", t["pairs"])) >= F.size(t["pairs"]) * (threshold / (2 - threshold))
+    near = texts.select("doc_id", "numbers", "pairs", held(fits=F.filter(_template_column(templates), enough))).filter(F.size("fits") > 0)
+
+    def match(t: Column, i: Column) -> Column:
+        def scored(own: Column) -> Column:
+            common = F.size(F.array_intersect(own, t["pairs"]))
+            dice = 2 * common / (F.size(own) + F.size(t["pairs"]))
+            return F.struct(common.alias("common"), dice.alias("dice"), t["name"].alias("licence"), i.alias("start"), (i + t["words"]).alias("end"), own.alias("own"), t["pairs"].alias("pairs"))
+
+        return once(F.array_distinct(F.slice("pairs", i + 1, t["words"] - 1)), scored)
+
+    def matches(t: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size("pairs") - 1), lambda i: F.array_contains(t["pairs"], F.get("pairs", i)))
+        return F.filter(F.transform(starts, lambda i: match(t, i)), lambda m: m["dice"] >= threshold)
+
+    def replaced(m: Column, by: Column) -> Column:
+        overlap = (by["licence"] != m["licence"]) & (by["start"] < m["end"]) & (m["start"] < by["end"])
+        return overlap & (by["common"] > m["common"]) & (F.size(F.array_intersect(m["own"], by["pairs"])) >= m["common"])
+
+    found = near.select("doc_id", "numbers", held(found=F.flatten(F.transform("fits", matches))))
+    best = F.filter("found", lambda m: ~F.exists("found", lambda by: replaced(m, by)))
+    rows = F.transform(best, lambda m: F.struct(m["licence"].alias("licence"), m["dice"].alias("dice"), (-F.get("numbers", m["start"])).alias("back")))
+    best = found.select("doc_id", F.inline(rows)).groupBy("doc_id", "licence").agg(F.max(F.struct("dice", "back")).alias("best"))
     return best.select("doc_id", "licence", "best.dice", (-F.col("best.back")).alias("passage"))
 
 
