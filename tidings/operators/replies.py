@@ -17,12 +17,13 @@ REPLY_KEY = ["chat_id", "reply_to_message_id"]
 MAX_FAILURES = 5
 
 
-def build_replies(index: DataFrame) -> DataFrame:
-    """``chat_id, reply_to_message_id, text`` from index rows."""
+def build_replies(index: DataFrame, *keep: str) -> DataFrame:
+    """``chat_id, reply_to_message_id, text`` from index rows, then the ``keep`` columns."""
     return index.select(
         F.col("id_chat").alias("chat_id"),
         F.col("id_message").alias("reply_to_message_id"),
         F.col("Summary").alias("text"),
+        *keep,
     )
 
 
@@ -121,8 +122,8 @@ def backlog_per_chat(index: DataFrame, attempts: DataFrame, max_failures: int =
 
 
 def order_for_delivery(feed: DataFrame) -> DataFrame:
-    """Cluster owed replies by chat and sort each chat's replies by ``seq``, ready for per-partition sending."""
-    return feed.repartition("chat_id").sortWithinPartitions("chat_id", "seq")
+    """Cluster owed replies by chat and sort them by ``seq``, ready for per-partition sending; ties go by message id."""
+    return feed.repartition("chat_id").sortWithinPartitions("seq", "chat_id", "reply_to_message_id")
 
 
 def reply_latency(index: DataFrame, attempts: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -41,11 +41,15 @@ class SendResult:
 
 
 class ReplySender:
-    """Posts one reply; returns the platform's verdict instead of raising."""
+    """Posts one reply; returns the platform's verdict instead of raising. A sender defines one of its methods."""
 
     def send(self, chat_id: int, reply_to_message_id: int, text: str) -> SendResult:
         raise NotImplementedError
 
+    def send_attempt(self, chat_id: int, reply_to_message_id: int, text: str, attempt: int) -> SendResult:
+        """Post a reply for the ``attempt``-th time, earlier runs included."""
+        return self.send(chat_id, reply_to_message_id, text)
+
 
 class BotApiSender(ReplySender):
     """Posts through the chat platform's HTTP bot API (``sendMessage`` with a reply target)."""
@@ -87,17 +91,20 @@ def _new_attempt_id() -> int:
 
 
 def _send_partition(
-    sender_factory: Callable[[], ReplySender], backoff_seconds: float, max_failures: int
+    sender_factory: Callable[[], ReplySender], backoff_seconds: float, max_failures: int, tries: int | None
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sender = sender_factory()
+        post = getattr(sender, "send_attempt", None) or (lambda *reply_and_attempt: sender.send(*reply_and_attempt[:3]))
         for batch in batches:
             rows = []
             for r in batch.itertuples(index=False):
-                remaining = max_failures - int(r.failures or 0)
+                failures = int(r.failures or 0)
+                remaining = min(max_failures - failures, tries or max_failures)
                 delay = backoff_seconds
                 while remaining > 0:
-                    result = sender.send(int(r.chat_id), int(r.reply_to_message_id), r.text)
+                    failures += 1
+                    result = post(int(r.chat_id), int(r.reply_to_message_id), r.text, failures)
                     rows.append(
                         (
                             _new_attempt_id(),
@@ -113,7 +120,7 @@ def _send_partition(
                     if result.ok:
                         break
                     remaining -= 1
-                    if result.error_code not in TRANSIENT_ERRORS:
+                    if result.error_code not in TRANSIENT_ERRORS or remaining == 0:
                         break
                     time.sleep(delay)
                     delay *= 2
@@ -129,16 +136,18 @@ def deliver(
     sender_factory: Callable[[], ReplySender],
     backoff_seconds: float = 1.0,
     max_failures: int = MAX_FAILURES,
+    tries: int | None = None,
 ) -> DataFrame:
     """Attempt rows for sending ``feed`` (``chat_id, reply_to_message_id, text, seq``, optional ``failures``).
 
+    A reply is tried until it has failed ``max_failures`` times, earlier ones included, but at most ``tries`` times here.
     The result is lazy; write it to the ledger exactly once, since evaluating it sends the replies.
     """
     ship_package(feed.sparkSession)
     if "failures" not in feed.columns:
         feed = feed.withColumn("failures", F.lit(0).cast("bigint"))
     ordered = order_for_delivery(feed.select("chat_id", "reply_to_message_id", "text", "seq", "failures"))
-    return ordered.mapInPandas(_send_partition(sender_factory, backoff_seconds, max_failures), REPLY_ATTEMPT_SCHEMA)
+    return ordered.mapInPandas(_send_partition(sender_factory, backoff_seconds, max_failures, tries), REPLY_ATTEMPT_SCHEMA)
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:

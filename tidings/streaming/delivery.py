@@ -1,8 +1,8 @@
 """Deliver replies from a streaming outbox and log every attempt to the reply ledger.
 
 Each micro-batch drops replies the ledger has already settled (delivered, or failed the maximum number of
-times), takes up those that failed earlier and have attempts left, sends them per chat in the order of their
-messages, and appends the attempts to the ledger. A batch replayed after a failure therefore skips replies it
+times), takes up those that failed earlier and have attempts left, sends these first and then the new ones, oldest first,
+and appends the attempts to the ledger. A batch replayed after a failure therefore skips replies it
 already delivered; only a reply whose send succeeded just before a crash, and before its ledger row was
 written, can go out twice.
 """
@@ -29,21 +29,21 @@ def start_reply_delivery(
     trigger: dict | None = None,
     dead_letter_path: str | None = None,
 ) -> StreamingQuery:
-    """Send the replies of a streaming outbox (``chat_id, reply_to_message_id, text``).
+    """Send the replies of a streaming outbox (``chat_id, reply_to_message_id, text`` and, for their order, ``event_time``).
 
-    A chat numbers its messages as they come, so the message id gives the order within a chat. With
+    Without an ``event_time`` the message id gives the order within a chat, as a chat numbers its messages. With
     ``dead_letter_path``, replies that have reached ``max_failures`` failures without a success are added to the table
     there, each once. Failed replies are taken up again with the next batch; with no new replies there is none.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         ledger = read_ledger(batch.sparkSession, ledger_path)
-        fresh = batch.select(*REPLY_KEY, "text").join(ledger.select(*REPLY_KEY), REPLY_KEY, "left_anti")
+        seq = F.coalesce(F.unix_micros("event_time"), F.lit(0)) if "event_time" in batch.columns else F.lit(0).cast("bigint")
+        fresh = batch.select(*REPLY_KEY, "text", seq.alias("seq")).join(ledger.select(*REPLY_KEY), REPLY_KEY, "left_anti")
         failures = attempt_summary(ledger).select(*REPLY_KEY, "failures")
-        again = unsettled_replies(ledger, max_failures).join(failures, REPLY_KEY)
+        again = unsettled_replies(ledger, max_failures).join(failures, REPLY_KEY).withColumn("seq", F.lit(-(2**63)))
         todo = fresh.dropDuplicates(REPLY_KEY).withColumn("failures", F.lit(0).cast("bigint")).unionByName(again)
-        ordered = todo.withColumn("seq", F.col("reply_to_message_id"))
-        deliver(ordered, sender_factory, backoff_seconds, max_failures).write.mode("append").parquet(ledger_path)
+        deliver(todo, sender_factory, backoff_seconds, max_failures).write.mode("append").parquet(ledger_path)
         if dead_letter_path:
             record_dead_letters(read_ledger(batch.sparkSession, ledger_path), dead_letter_path, max_failures)
 

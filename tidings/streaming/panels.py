@@ -1,8 +1,8 @@
 """Live dashboard panels over the growing index, without complete-mode state.
 
 Every micro-batch is reduced to partial aggregates (term counts, chat counts, leaf counts, length sums)
-written once to ``partials/batch_id=<id>``; a replayed batch finds its partials already committed and skips
-them, so restarts neither lose nor repeat counts. After each batch the panel is recomputed from the summed
+written once as ``partials/batch_id=<id>`` (see :mod:`tidings.sinks.once`); a replayed batch finds its partials already
+committed and skips them, so restarts neither lose nor repeat counts. After each batch the panel is recomputed from the summed
 partials and written as ``panel/batch_id=<id>``; the newest committed one is current. Partials are far smaller
 than the index (one row per distinct key per batch), and ranked panels for any date range can be read from
 per-date partials. Periodic compaction keeps each refresh from re-reading every batch ever written. Readers
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidings.operators.terms import term_rows
 from tidings.operators.topk import nested_top_k, top_k, with_font_weight, with_share
-from tidings.sinks.once import is_committed, write_parquet_once
+from tidings.sinks.once import committed_folders, is_committed, write_parquet_once
 
 Reducer = Callable[[DataFrame], DataFrame]
 
@@ -54,42 +54,21 @@ def start_partial_panel(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numbers ``N`` of the ``<prefix>=N`` sub-folders of ``folder`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "="):
-            ids.append(int(name.split("=", 1)[1]))
-    return ids
-
-
-def _committed_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    return sorted(b for b in _batch_ids(spark, folder, prefix) if is_committed(spark, f"{folder}/{prefix}={b}"))
+def _committed(spark: SparkSession, folder: str, upto: int | None = None) -> dict[int, str]:
+    """The committed outputs ``<name>=N`` of ``folder`` up to batch ``upto``: N and the folder with the rows, in order."""
+    found = {int(name.split("=", 1)[1]): rows for name, rows in committed_folders(spark, folder).items()}
+    return {n: found[n] for n in sorted(found) if upto is None or n <= upto}
 
 
 def read_totals(spark: SparkSession, out_dir: str, measures: Sequence[str] = ("n",), upto: int | None = None) -> DataFrame:
     """Partials summed per key up to batch ``upto``: the newest committed snapshot plus later committed partials."""
-    snapshots = [b for b in _committed_ids(spark, f"{out_dir}/compacted", "upto") if upto is None or b <= upto]
-    base = snapshots[-1] if snapshots else -1
-    batches = [
-        b for b in _batch_ids(spark, f"{out_dir}/partials", "batch_id")
-        if b > base and (upto is None or b <= upto) and is_committed(spark, f"{out_dir}/partials/batch_id={b}")
-    ]
-    paths = ([f"{out_dir}/compacted/upto={base}"] if snapshots else []) + [
-        f"{out_dir}/partials/batch_id={b}" for b in sorted(batches)
-    ]
+    snapshots = _committed(spark, f"{out_dir}/compacted", upto)
+    base = max(snapshots, default=-1)
+    paths = [snapshots[base]] if snapshots else []
+    paths += [rows for batch, rows in _committed(spark, f"{out_dir}/partials", upto).items() if batch > base]
     if not paths:
         raise FileNotFoundError(f"no committed partial aggregates under {out_dir}")
-    frames = [spark.read.parquet(p) for p in paths]
-    rows = frames[0]
-    for frame in frames[1:]:
-        rows = rows.unionByName(frame)
+    rows = spark.read.parquet(*paths)
     keys = [c for c in rows.columns if c not in measures]
     return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
@@ -101,8 +80,8 @@ def read_partials(spark: SparkSession, out_dir: str, measures: Sequence[str] = (
 
 def read_current_panel(spark: SparkSession, out_dir: str) -> DataFrame:
     """The panel written after the latest micro-batch whose panel is committed."""
-    latest = _committed_ids(spark, f"{out_dir}/panel", "batch_id")[-1]
-    return spark.read.parquet(f"{out_dir}/panel/batch_id={latest}")
+    panels = _committed(spark, f"{out_dir}/panel")
+    return spark.read.parquet(panels[max(panels)])
 
 
 # ---- reducers --------------------------------------------------------------------------------------------
