@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from tidings.schemas import INDEX_COLUMNS
 
 MERGE_KEY = ["id_chat", "id_message"]
+# What tells a record of the message log from all others.
+LOG_POSITION = ["topic", "partition", "offset"]
+
+
+def not_merged(records: DataFrame, merged: DataFrame) -> DataFrame:
+    """The log records whose position is not in ``merged``; only positions are compared, before any record is parsed."""
+    return records.join(merged.select(*LOG_POSITION), LOG_POSITION, "left_anti")
 
 
 def upsert_index(index: DataFrame, updates: DataFrame) -> DataFrame:

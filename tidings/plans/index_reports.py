@@ -7,6 +7,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidings.functions.timefmt import local_date
 from tidings.operators.ingest import encode_index_rows
@@ -15,8 +16,9 @@ from tidings.operators.terms import term_rows, token_lists
 from tidings.operators.topk import top_k_long_values
 from tidings.plans.dashboard import in_time_range
 from tidings.plans.duck_sql import DUCK_STOP_LIST, duck_terms, duck_tokens
-from tidings.schemas import INDEX_COLUMNS
-from tidings.sinks.text_log import text_log_lines
+from tidings.schemas import INDEX_COLUMNS, INDEX_SCHEMA
+from tidings.session import run_dir
+from tidings.sinks.text_log import write_text_log
 from tidings.sources.tables import read_index
 
 
@@ -130,8 +132,18 @@ def dedupe_index_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def text_log_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The debugging text-log line of every index row."""
-    return text_log_lines(read_index(spark, base_dir))
+    """Append the debugging text-log line of every index row to a text folder; returns the lines in it."""
+    folder = f"{run_dir(spark, 'text-log')}/lines"
+    write_text_log(read_index(spark, base_dir), folder)
+    return spark.read.text(folder).select(F.col("value").alias("line"))
+
+
+def export_index_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every index row as one JSON document of its nine message fields; returns the documents read back."""
+    folder = f"{run_dir(spark, 'documents')}/messages"
+    fields = [f for f in INDEX_SCHEMA.fields if f.name not in ("event_time", "event_date")]
+    read_index(spark, base_dir).select(*[f.name for f in fields]).write.json(folder)
+    return spark.read.schema(T.StructType(fields)).json(folder)
 
 
 def encode_index_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,14 @@ from tidings.operators.replies import (
     delivery_status,
     reply_feed as owed_reply_feed,
     reply_latency,
+    unsettled_replies,
 )
-from tidings.session import run_dir
-from tidings.sinks.replies import DryRunSender, ReplySender, deliver, read_ledger, record_dead_letters
-from tidings.sources.tables import read_index, read_table
+from tidings.operators.summarize import ExtractiveSummarizer
+from tidings.session import run_dir, shared_dir
+from tidings.sinks.replies import DryRunSender, RefusingSender, ReplySender, deliver, read_ledger, record_dead_letters
+from tidings.sinks.reply_ledger import ReplyLedger, retry_until_settled
+from tidings.sources.tables import read_index, read_table, stream_stored_table
+from tidings.streaming.service import ReplyService
 
 
 def reply_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,9 +124,20 @@ def deliver_owed_replies(
     return logged
 
 
-def deliver_replies(spark: SparkSession, base_dir: str, sender_factory: type[ReplySender] = DryRunSender) -> DataFrame:
-    """Deliver owed replies through ``sender_factory`` (a dry run by default) and return the logged attempts."""
-    out = run_dir(spark, "reply-ledger")
+def lasting_ledger(spark: SparkSession, base_dir: str, job: str, sender_factory: type[ReplySender]) -> str:
+    """The folder in which ``job`` remembers, over all its runs, what it sent for ``base_dir`` to one platform."""
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/{job}/{sender_factory.__name__}-{source}"
+
+
+def deliver_replies(
+    spark: SparkSession, base_dir: str, sender_factory: type[ReplySender] = DryRunSender, ledger_path: str | None = None
+) -> DataFrame:
+    """Deliver owed replies through ``sender_factory`` (a dry run by default) and return the logged attempts.
+
+    The ledger is the same in every run unless ``ledger_path`` names another, so no run repeats a delivered reply.
+    """
+    out = ledger_path or lasting_ledger(spark, base_dir, "delivered-replies", sender_factory)
     return deliver_owed_replies(
         spark,
         read_index(spark, base_dir),
@@ -131,6 +148,34 @@ def deliver_replies(spark: SparkSession, base_dir: str, sender_factory: type[Rep
     ).orderBy(F.col("chat_id"), F.col("attempted_at"))
 
 
+def retry_failed_replies(
+    spark: SparkSession, base_dir: str, sender_factory: type[ReplySender] = RefusingSender, ledger_path: str | None = None
+) -> DataFrame:
+    """Send failed replies again, round after round, until each is delivered or dead; one row per reply taken up.
+
+    By default a rehearsal with a platform that refuses first attempts. The ledger is kept as in :func:`deliver_replies`.
+    """
+    earlier = read_table(spark, base_dir, "reply_attempts")
+    ledger = ReplyLedger(spark, ledger_path or lasting_ledger(spark, base_dir, "retried-replies", sender_factory))
+    retry_until_settled(earlier, ledger, sender_factory)
+    outcome = delivery_status(earlier.unionByName(ledger.attempts())).select(*REPLY_KEY, "attempts", "status")
+    return unsettled_replies(earlier).join(outcome, REPLY_KEY).select(*REPLY_KEY, "text", "attempts", "status")
+
+
+def updates_to_replies_service(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole service on the stored bot updates until each message is answered, then stop it; returns the replies.
+
+    A rehearsal: no reply leaves. ``python -m tidings serve`` runs the service for good.
+    """
+    updates = stream_stored_table(spark, base_dir, "bot_updates")
+    service = ReplyService(updates, run_dir(spark, "reply-service"), ExtractiveSummarizer(), DryRunSender, poll="1 second")
+    try:
+        service.settle()
+    finally:
+        service.stop()
+    return service.delivered()
+
+
 def reply_latency_per_chat(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per chat: delivered replies and how long after the message the first successful reply went out."""
     return reply_latency(read_index(spark, base_dir), read_table(spark, base_dir, "reply_attempts"))

@@ -86,6 +86,18 @@ class DryRunSender(ReplySender):
         return SendResult(True, description="dry run")
 
 
+class RefusingSender(ReplySender):
+    """Refuses the first one to five attempts of every reply, by its message id, without contacting anything.
+
+    For rehearsing retries; see :class:`DryRunSender` on ledgers.
+    """
+
+    def send_attempt(self, chat_id: int, reply_to_message_id: int, text: str, attempt: int) -> SendResult:
+        if attempt > 1 + reply_to_message_id % 5:
+            return SendResult(True, description="rehearsal")
+        return SendResult(False, 429, "rehearsed refusal")
+
+
 def _new_attempt_id() -> int:
     return uuid.uuid4().int >> 65
 

@@ -111,9 +111,10 @@ class ReplyService:
     def stop(self) -> None:
         """Stop all stages; a round that is being sent is finished and logged first."""
         self._stopping.set()
-        with self._round:
-            for query in self.stages.values():
-                query.stop()
+        with self._round:  # no later round gets further than seeing that the service stops
+            pass
+        for query in self.stages.values():
+            query.stop()
 
     def outbox(self) -> DataFrame:
         """Every reply written so far: ``chat_id, reply_to_message_id, text, event_time``."""
