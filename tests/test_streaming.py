@@ -115,7 +115,7 @@ def test_outbox_emits_each_key_once(spark, parts, scratch_dir):
         (panels.summary_term_partials, panels.term_panel(20), dashboard.summary_term_frequency, ["term", "n"], ("n",)),
         (panels.chat_partials, panels.group_activity_panel, dashboard.group_activity, ["chat", "n", "pct"], ("n",)),
         (panels.summary_term_partials, panels.word_cloud_panel(40), dashboard.word_cloud_40, ["term", "n", "weight"], ("n",)),
-        (panels.summary_leaf_partials, panels.summary_table_panel, dashboard.summary_table, None, ("n",)),
+        (panels.summary_level_partials, panels.summary_table_panel, dashboard.summary_table, None, ("n",)),
         (panels.length_partials, panels.length_comparison_panel, dashboard.length_comparison, None, panels.LENGTH_MEASURES),
     ],
 )
@@ -309,3 +309,14 @@ def test_fast_dedupe_keeps_one_row_per_key_across_restart(spark, parts, sf0001,
     keys = parsed_topic(spark, sf0001).where(F.col("id_chat").isNotNull() & F.col("id_message").isNotNull())
     assert got.count() == got.select("id_chat", "id_message").distinct().count()
     assert got.count() == keys.select("id_chat", "id_message").distinct().count()
+
+
+def test_first_level_of_a_nested_panel_reads_no_text(spark, parts, scratch_dir):
+    out = f"{scratch_dir}/panel"
+    run(panels.start_partial_panel(index_stream(spark, str(parts / "index-a")), panels.summary_level_partials, None, out, f"{scratch_dir}/ckpt"))
+    kept = panels.read_rows(spark, out)
+    first = kept.where(F.col("level") == 1)
+    assert first.where("chat is not null or text is not null or Summary is not null").isEmpty()
+    plan = first.groupBy("event_time").agg(F.sum("n"))._jdf.queryExecution().executedPlan().toString()
+    assert "text" not in plan.split("ReadSchema")[1].split("\n")[0]
+    assert kept.where("level = 5 and (event_time is null or Summary is null)").isEmpty() and not kept.where("level = 5").isEmpty()

@@ -92,14 +92,19 @@ def nested_top_k(
     score: Column,
     leaf_aggs: Sequence[Column] = (),
     score_name: str = "score",
+    level_column: str | None = None,
 ) -> DataFrame:
     """One row per kept leaf: the level values, the leaf's ``score`` and ``leaf_aggs``.
 
     ``score`` is an aggregate expression (e.g. ``count(1)`` or ``avg(x)``) evaluated per bucket over the
     rows of the bucket. ``k`` is the size of every level, or one size per level.
+
+    With ``level_column`` the rows are partial aggregates kept for each level: those of level d hold its number there and
+    the first d level values. A level then reads its own rows only, and of these the ones under surviving parents.
     """
     sizes = [k] * len(levels) if isinstance(k, int) else list(k)
-    rows = df
+    of_level = lambda depth, rows: rows if level_column is None else df.where(F.col(level_column) == depth)
+    rows = of_level(1, df)
     ranked = None
     bound = 1
     for depth in range(1, len(levels) + 1):
@@ -116,7 +121,7 @@ def nested_top_k(
             w = Window.partitionBy(*path[:-1]).orderBy(*rank_order(score_name, level))
             ranked = buckets.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
         if not last:
-            rows = restrict_to_keys(rows, ranked, path, bound)
+            rows = restrict_to_keys(of_level(depth + 1, rows), ranked, path, bound)
     return ranked
 
 

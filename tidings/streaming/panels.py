@@ -7,22 +7,31 @@ partials and written as ``panel/batch_id=<id>``; the newest committed one is cur
 than the index (one row per distinct key per batch), and ranked panels for any date range can be read from
 per-date partials. Periodic compaction keeps each refresh from re-reading every batch ever written. Readers
 only ever look at committed folders.
+
+Nested panels keep counts for each level. A refresh ranks the first level from its own few columns, and of every deeper level
+it reads only what lies under the keys that survived: the files are sorted by these keys, so the rest is skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidings.operators.terms import term_rows
 from tidings.operators.topk import nested_top_k, top_k, with_font_weight, with_share
+from tidings.session import kept
 from tidings.sinks.once import committed_folders, is_committed, write_parquet_once
 
 Reducer = Callable[[DataFrame], DataFrame]
 
+# Nested panels keep partials for each of their levels, told by this column, and sort them by their first keys.
+LEVEL = "level"
+SORTED_KEYS = 3
+
 
 def start_partial_panel(
     stream: DataFrame,
@@ -43,12 +52,11 @@ def start_partial_panel(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_parquet_once(partial(batch), f"{out_dir}/partials/batch_id={batch_id}")
+        _write_partials(partial(batch), f"{out_dir}/partials/batch_id={batch_id}")
         if (batch_id + 1) % compact_every == 0 and not is_committed(spark, f"{out_dir}/compacted/upto={batch_id}"):
-            write_parquet_once(read_totals(spark, out_dir, measures, upto=batch_id), f"{out_dir}/compacted/upto={batch_id}")
+            _write_partials(read_totals(spark, out_dir, measures, upto=batch_id), f"{out_dir}/compacted/upto={batch_id}")
         if panel is not None and not is_committed(spark, f"{out_dir}/panel/batch_id={batch_id}"):
-            current = read_totals(spark, out_dir, measures, upto=batch_id)
-            write_parquet_once(panel(current), f"{out_dir}/panel/batch_id={batch_id}")
+            write_parquet_once(panel(read_rows(spark, out_dir, upto=batch_id)), f"{out_dir}/panel/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -60,19 +68,35 @@ def _committed(spark: SparkSession, folder: str, upto: int | None = None) -> dic
     return {n: found[n] for n in sorted(found) if upto is None or n <= upto}
 
 
-def read_totals(spark: SparkSession, out_dir: str, measures: Sequence[str] = ("n",), upto: int | None = None) -> DataFrame:
-    """Partials summed per key up to batch ``upto``: the newest committed snapshot plus later committed partials."""
+def read_rows(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """The partial aggregates up to batch ``upto``, not yet summed: the newest committed snapshot and later partials."""
     snapshots = _committed(spark, f"{out_dir}/compacted", upto)
     base = max(snapshots, default=-1)
-    paths = [snapshots[base]] if snapshots else []
-    paths += [rows for batch, rows in _committed(spark, f"{out_dir}/partials", upto).items() if batch > base]
-    if not paths:
+    recent = [rows for batch, rows in _committed(spark, f"{out_dir}/partials", upto).items() if batch > base]
+    found = [("compacted", [snapshots[base]] if snapshots else []), ("partials", recent)]
+    frames = [spark.read.option("basePath", f"{out_dir}/{name}").parquet(*paths).drop("upto", "batch_id", "attempt") for name, paths in found if paths]
+    if not frames:
         raise FileNotFoundError(f"no committed partial aggregates under {out_dir}")
-    rows = spark.read.parquet(*paths)
+    return reduce(DataFrame.unionByName, frames)
+
+
+def read_totals(spark: SparkSession, out_dir: str, measures: Sequence[str] = ("n",), upto: int | None = None) -> DataFrame:
+    """Partials summed per key up to batch ``upto``."""
+    rows = read_rows(spark, out_dir, upto)
     keys = [c for c in rows.columns if c not in measures]
     return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
+def _write_partials(rows: DataFrame, output: str) -> None:
+    """Write partial aggregates; those kept per level go to a folder for each, in the order of their first keys."""
+    if LEVEL not in rows.columns:
+        write_parquet_once(rows, output)
+        return
+    keys = rows.columns[: 1 + SORTED_KEYS]
+    with kept(rows) as stored:
+        write_parquet_once(stored.repartitionByRange(*keys).sortWithinPartitions(*keys), output, partition_by=[LEVEL])
+
+
 def read_partials(spark: SparkSession, out_dir: str, measures: Sequence[str] = ("n",)) -> DataFrame:
     """All partial aggregates so far, summed per key."""
     return read_totals(spark, out_dir, measures)
@@ -105,15 +129,25 @@ def chat_partials(batch: DataFrame) -> DataFrame:
 SUMMARY_LEVELS = ["event_time", "chat", "id_message", "text", "Summary"]
 
 
-def summary_leaf_partials(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(*SUMMARY_LEVELS).agg(F.count(F.lit(1)).alias("n"))
+def _per_level(batch: DataFrame, levels: Sequence[str], *measures: Column) -> DataFrame:
+    """``measures`` for every non-null path of the first one, two, ... ``levels``; the deeper ones are null."""
+    paths = batch.rollup(*levels).agg(F.grouping_id().alias("_open"), *measures)
+    depth = len(levels) - F.length(F.regexp_replace(F.bin("_open"), "0", ""))
+    known = [F.col(c).isNotNull() | (F.col(LEVEL) <= i) for i, c in enumerate(levels)]
+    return paths.select(depth.alias(LEVEL), "*").drop("_open").where((F.col(LEVEL) > 0) & reduce(Column.__and__, known))
+
+
+def summary_level_partials(batch: DataFrame) -> DataFrame:
+    return _per_level(batch, SUMMARY_LEVELS, F.count(F.lit(1)).alias("n"))
 
 
 LENGTH_MEASURES = ("text_sum", "text_count", "summary_sum", "summary_count")
 
 
 def length_partials(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("id_message", "chat").agg(
+    return _per_level(
+        batch,
+        ["id_message", "chat"],
         F.sum("text_length").alias("text_sum"),
         F.count("text_length").alias("text_count"),
         F.sum("summary_length").alias("summary_sum"),
@@ -141,7 +175,7 @@ def group_activity_panel(partials: DataFrame) -> DataFrame:
 
 
 def summary_table_panel(partials: DataFrame) -> DataFrame:
-    leaves = nested_top_k(partials, SUMMARY_LEVELS, 10, F.sum("n"), score_name="n")
+    leaves = nested_top_k(partials, SUMMARY_LEVELS, 10, F.sum("n"), score_name="n", level_column=LEVEL)
     return leaves.select(*SUMMARY_LEVELS, F.col("n").cast("bigint"))
 
 
@@ -155,6 +189,7 @@ def length_comparison_panel(partials: DataFrame) -> DataFrame:
         mean_text.cast("double"),
         leaf_aggs=[mean_summary.cast("double").alias("avg_summary_length")],
         score_name="avg_text_length",
+        level_column=LEVEL,
     )
     return leaves.select("id_message", "chat", "avg_text_length", "avg_summary_length")
 
