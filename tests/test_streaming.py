@@ -14,7 +14,7 @@ from tidings.schemas import INDEX_COLUMNS, INDEX_SCHEMA, TOPIC_RECORD_SCHEMA
 from tidings.sinks.text_log import text_log_lines
 from tidings.sources.tables import stream_table
 from tidings.streaming import panels
-from tidings.streaming.dedupe import start_dedupe
+from tidings.streaming.dedupe import read_deduped, start_dedupe
 from tidings.streaming.enrich_stream import start_fan_out, start_index_stream
 from tidings.streaming.outbox import start_outbox
 
@@ -89,7 +89,8 @@ def test_dedupe_remembers_keys_across_restart(spark, parts, sf0001, scratch_dir)
     for n in names[2:]:
         os.link(parts / "log" / n, os.path.join(first_half, n))
     run(start_dedupe(log_stream(spark, first_half), out, ckpt))
-    got = spark.read.parquet(out)
+    run(start_dedupe(log_stream(spark, first_half), out, ckpt))
+    got = read_deduped(spark, out)
     assert got.count() == got.select("id_chat", "id_message").distinct().count()
     from tidings.plans.message_log import parsed_topic
 
@@ -184,41 +185,6 @@ def test_outbox_delivery_never_resends(spark, parts, scratch_dir):
     assert failed.count() > 0 and failed.where("count <> 2").count() == 0
 
 
-class FakeState:
-    """Stand-in for the streaming group state in a direct call."""
-
-    def __init__(self, exists=False):
-        self.exists = exists
-        self.value = None
-
-    def update(self, value):
-        self.exists, self.value = True, value
-
-
-def test_first_copy_reads_chunks_and_respects_state():
-    import pandas as pd
-
-    from tidings.streaming.dedupe import _first_copy
-
-    def chunks():
-        for start in (30, 0, 10):
-            yield pd.DataFrame(
-                {
-                    "id_chat": [1] * 10,
-                    "id_message": [2] * 10,
-                    "partition": [0] * 10,
-                    "offset": list(range(start + 9, start - 1, -1)),
-                    "text": [f"t{start}"] * 10,
-                    "event_time": [pd.Timestamp("2024-01-01")] * 10,
-                }
-            )
-
-    state = FakeState()
-    out = list(_first_copy((1, 2), chunks(), state))
-    assert len(out) == 1 and out[0]["offset"].tolist() == [0] and state.exists
-    assert list(_first_copy((1, 2), chunks(), FakeState(exists=True))) == []
-
-
 def test_failing_sink_stops_fan_out(spark, parts, scratch_dir):
     from pyspark.errors import StreamingQueryException
 
@@ -320,3 +286,14 @@ def test_first_level_of_a_nested_panel_reads_no_text(spark, parts, scratch_dir):
     plan = first.groupBy("event_time").agg(F.sum("n"))._jdf.queryExecution().executedPlan().toString()
     assert "text" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert kept.where("level = 5 and (event_time is null or Summary is null)").isEmpty() and not kept.where("level = 5").isEmpty()
+
+
+def test_dedupe_keeps_the_smallest_offset_of_a_batch(spark, sf0001, scratch_dir):
+    """Made-up records: one message many times in one micro-batch, the first copy neither first nor last in the file."""
+    message = '{"id_message": 7, "text": "copy %d", "sender": null, "chat": "c", "id_chat": -5, "timestamp": 1704067200.0}'
+    offsets = [5, 9, 3, 8, 3000, 4]
+    rows_ = [(None, bytearray((message % o).encode()), "msg_telegram", 0, o, None, 0) for o in offsets]
+    os.makedirs(f"{scratch_dir}/in")
+    spark.createDataFrame(rows_, TOPIC_RECORD_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/in/a")
+    run(start_dedupe(stream_table(spark, f"{scratch_dir}/in/a", TOPIC_RECORD_SCHEMA), f"{scratch_dir}/out", f"{scratch_dir}/ckpt"))
+    assert [(r.offset, r.text) for r in read_deduped(spark, f"{scratch_dir}/out").collect()] == [(3, "copy 3")]
