@@ -45,6 +45,34 @@ def test_parse_flags(spark):
         assert all(r[c] is None for c in ("id_message", "text", "sender", "chat", "id_chat", "timestamp"))
 
 
+# Fields as they must come out of deliberately unfitting or oddly written values.
+STRICT = [
+    ('{"text": true, "chat": "c"}', {"chat": "c"}, True),
+    ('{"text": {"a": 1}, "id_message": 3}', {"id_message": 3}, True),
+    ('{"text": [1], "chat": false}', {}, True),
+    ('{"text": "true", "chat": "[1]"}', {"text": "true", "chat": "[1]"}, False),
+    ('{"text": 1.50, "chat": 1e3}', {"text": "1.50", "chat": "1e3"}, False),
+    ('{"text": "1.50", "chat": -0}', {"text": "1.50", "chat": "-0"}, False),
+    ('{"text": "a"} x', {}, True),
+    ('{"text": "a"}}', {}, True),
+    ('{"text": "a"} {"text": "b"}', {}, True),
+    ('{"text": "a} x", "chat": "{}"} \n', {"text": "a} x", "chat": "{}"}, False),
+    ('{"timestamp": "NaN", "text": "a"}', {"text": "a"}, True),
+    ('{"sender": {"username": true, "id_sender": 5}, "text": "a"}', {"sender": (None, 5), "text": "a"}, True),
+    ('{"sender": {"username": 12.0, "id_sender": 5}}', {"sender": ("12.0", 5)}, False),
+    ('{"more": {"text": true, "x": [[], {}]}, "text": "5"}', {"text": "5"}, False),
+    ('{"id_message": "7", "text": false, "chat": "c"}', {"chat": "c"}, True),
+    ('{"text": "say \\"text\\": true", "chat": 7}', {"text": 'say "text": true', "chat": "7"}, False),
+    ('{"text": "' + "a1" * 40_000 + '", "chat": 7}', {"text": "a1" * 40_000, "chat": "7"}, False),
+]
+
+
+def test_parse_is_strict_about_types_and_trailing_text(spark):
+    for row, (value, fields, corrupt) in zip(parse(spark, [v for v, *_ in STRICT]), STRICT):
+        found = {k: tuple(v) if k == "sender" else v for k, v in row.asDict().items() if v is not None and k != "corrupt"}
+        assert (found, row["corrupt"]) == (fields, corrupt), value[:80]
+
+
 def test_parse_records_keeps_every_record(spark):
     records = spark.createDataFrame(
         [(0, i, None if v is None else v.encode()) for i, (v, _) in enumerate(CASES)], "partition int, offset bigint, value binary"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.functions.payload import CORRUPT_FIELD, corrupt_flag, decode_payload, encode_message, parse_message_raw
+from tidings.functions.payload import decode_payload, encode_message, parse_message
 
 
 def filter_text_updates(updates: DataFrame) -> DataFrame:
@@ -85,22 +85,7 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "off
     fields then stays above the parse instead of being pushed below it, where it would run the JSON parser a
     second time for every record.
     """
-    raw = "_raw_value"
-    unpacked = records.select(
-        *keep,
-        decode_payload(F.col("value")).alias(raw),
-        F.inline(F.array(parse_message_raw(decode_payload(F.col("value"))))),
-    )
-    return unpacked.select(
-        *keep,
-        "id_message",
-        "text",
-        "sender",
-        "chat",
-        "id_chat",
-        "timestamp",
-        corrupt_flag(F.col(CORRUPT_FIELD), F.col(raw)).alias("corrupt"),
-    )
+    return records.select(*keep, F.inline(F.array(parse_message(decode_payload(F.col("value"))))))
 
 
 def flatten_sender(df: DataFrame) -> DataFrame:
