@@ -9,6 +9,8 @@ stretch of text that owns such an anchor is extended both ways to whole windows:
 
 The repeated windows of a document are joined into maximal repeats and cut out. Documents are compared through counts
 and minima for each hash, so a passage in a third of all documents costs no more than one row for each of them.
+
+Texts are compressed before they are shuffled: each is moved twice, and makes up most of what is moved.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +53,24 @@ def stretches(words: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.nd
     return row[first], anchor[first], place[first], np.diff(np.append(first, len(row)))
 
 
+def _packed(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed ``text``; a null stays null."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            texts = [compress(t.as_py().encode()) if t.is_valid else None for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+
+    return texts.mapInArrow(pack, "doc_id long, text binary")
+
+
+def _unpacked(texts: pa.Array) -> Iterator[str]:
+    """The texts of a compressed column, one at a time; a null is empty."""
+    expand = zstandard.ZstdDecompressor().decompress
+    return (expand(t.as_py()).decode() if t.is_valid else "" for t in texts)
+
+
 def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id`` and ``ranges``: the (first word, end) of each stretch that a document with a smaller id holds too."""
 
@@ -66,7 +87,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first_row, bounds, words in word_slices(batch.column(1)):
+            for first_row, bounds, words in word_slices(pa.array(_unpacked(batch.column(1)), pa.large_string())):
                 open_ = batch.column(2).slice(first_row, len(bounds) - 1)
                 row = np.repeat(np.arange(len(open_)), open_.value_lengths())
                 place, n, anchor = (open_.flatten().field(f).to_numpy() for f in ("place", "n", "anchor"))
@@ -88,7 +109,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     known = held.join(kinds, ["anchor", "whole"])
     copies = known.filter("doc_id > first").select("doc_id", "place", (F.col("place") + F.col("n") + window - 1).alias("end"))
     open_ = known.filter("doc_id = first and kinds > 1").groupBy("doc_id").agg(F.collect_list(F.struct("place", "n", "anchor")).alias("open"))
-    single = texts.join(open_, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(windows, "doc_id long, anchor long, whole long, place int").checkpoint()
+    single = _packed(texts).join(open_, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(windows, "doc_id long, anchor long, whole long, place int").checkpoint()
     earlier = single.groupBy("anchor", "whole").agg(*ends).filter("first < last")
     extended = single.join(earlier, ["anchor", "whole"]).filter("doc_id > first").select("doc_id", "place", (F.col("place") + window).alias("end"))
     ranges = copies.unionByName(extended).groupBy("doc_id").agg(F.collect_set(F.struct("place", "end")).alias("ranges"))
@@ -109,8 +130,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, removed, kept = [], [], []
-            for text, ranges in zip(batch.column(1), batch.column(2)):
-                words = (text.as_py() or "").encode().split()
+            for text, ranges in zip(_unpacked(batch.column(1)), batch.column(2)):
+                words = text.encode().split()
                 total.append(len(words))
                 if ranges.is_valid:
                     change = np.zeros(len(words) + 1, np.int32)
@@ -124,7 +145,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 names=["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(repeated_ranges(docs, window), "doc_id", "left")
+    rows = _packed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).join(repeated_ranges(docs, window), "doc_id", "left")
     return rows.select("doc_id", "text", "ranges").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
