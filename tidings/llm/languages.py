@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidings.session import ship_package
 from tidings.sources.tables import read_table
@@ -176,8 +177,8 @@ def identified(docs: DataFrame, labelled: DataFrame, keep: tuple[str, ...] = ("d
                 yield pa.RecordBatch.from_arrays(part, names=[*keep, "lang_pred", "score"])
 
     rows = docs.select(*keep, "text")
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(identify, f"{kinds}, lang_pred string, score double")
+    found = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    return rows.mapInArrow(identify, T.StructType(rows.schema.fields[:-1] + found))
 
 
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,10 +130,10 @@ def without_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> Dat
     more; of two documents the one with the larger doc_id loses it. Null texts stay null, a text that loses all its
     lines becomes empty, and rows without a doc_id are kept as they are. Rows that share a doc_id must share the text.
     """
-    gone = shared_lines(docs, least_chars).select(F.col("doc_id").alias("__of"), F.map_from_arrays("gone", "gone").alias("__gone"))
-    rows = docs.join(gone, docs["doc_id"] == gone["__of"], "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.map_contains_key("__gone", i)), "\n")
-    text = F.when(F.col("__gone").isNull(), docs["text"]).otherwise(kept).alias("text")
+    gone = shared_lines(docs, least_chars).select(F.col("doc_id").alias("of"), F.map_from_arrays("gone", "gone").alias("gone"))
+    rows = docs.join(gone, docs["doc_id"] == gone["of"], "left")
+    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.map_contains_key(gone["gone"], i)), "\n")
+    text = F.when(gone["gone"].isNull(), docs["text"]).otherwise(kept).alias("text")
     return rows.select(*[text if c == "text" else docs[f"`{c}`"] for c in docs.columns])
 
 
