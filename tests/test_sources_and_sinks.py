@@ -48,6 +48,22 @@ def test_console_writer(spark, sf0001, scratch_dir):
     assert query.lastProgress["numInputRows"] > 0
 
 
+def test_console_prints_every_line(capsys):
+    from pyspark.sql import Row
+
+    from tidings.sinks.text_log import print_rows
+
+    print_rows(Row(line=f"row {i}") for i in range(100))
+    assert capsys.readouterr().out.splitlines() == [f"row {i}" for i in range(100)]
+
+
+def test_console_writer_takes_whole_batches(spark, sf0001, scratch_dir):
+    stream = stream_table(spark, sf0001, TOPIC_RECORD_SCHEMA, "topic_records.parquet").select("partition", "offset")
+    query = console_writer(stream).option("checkpointLocation", f"{scratch_dir}/ckpt").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] > 0
+
+
 def test_time_range_bounds(spark):
     t0 = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
     rows = [(t0 - dt.timedelta(seconds=1), 1), (t0, 2), (t0 + dt.timedelta(days=1), 3), (None, 4)]
