@@ -1,155 +1,174 @@
-"""Document fingerprints: invertible Bloom lookup sketches of a text's words.
+"""Document fingerprints: invertible Bloom lookup sketches of the pieces of a text.
 
-Each word's digest is added to three cells of a small table; a cell holds a count, the digests combined by exclusive
-or, and their checksums likewise. The difference of two tables holds the pieces that only one text has. Cells with one
-piece left give its digest, which is then taken out of its other cells, until the table is empty: the number of
-digests recovered tells how alike two texts are. If cells remain, the pair is tried again with a larger table. Only
-cells in use are stored, so wide tables cost no more than their digests and are empty after a few turns.
+A text is cut into pieces after each sentence, line and long word, so that an edit changes only the pieces around it. Each
+piece's digest is added to one cell in each of the two halves of a table; a cell holds a count and its digests combined by
+exclusive or. Only cells in use are kept, and the table's width is a power of two that follows from the number of pieces.
 
-Everything runs as DataFrame expressions, joins and aggregations, and a document's cells stay where its text is.
+Two texts are compared by their sketches: the wider one is folded to the other's width and subtracted, which leaves the pieces
+that only one text has. Cells with a single digest give it away; it is taken out of its other cell, until none is left. If
+digests remain, both texts are entered in wider tables and compared again.
+
+Everything runs as DataFrame expressions on the row of a text: no cell is ever shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators.ranking import with_global_position
-from tidings.session import run_dir
 from tidings.sources.tables import read_table
 
-CELLS = 4
-TURNS = 5
-ROOM = 12.0
-SPARE = 64
-SPLIT = 12  # a text has many cells, so tasks take fewer texts than elsewhere and keep their cells in memory
+ROOM = 4  # each half has 2**ROOM to 2**(ROOM + 1) cells for each piece
+WIDER = 4  # a comparison that fails is tried again with 2**WIDER times the cells, up to 2**MOST in a half
+MOST = 60
+TURNS = 12
+
+# A blank after a word of 11 characters, a sentence or a line, or a mark that ends a clause where words have no blanks between them.
+PIECE_END = "(?:\\s(?:(?<=\\S{11}\\s)|(?<=[.!?]\\s)|(?<=\n))|[。！？，；])\\s*"
+_CHECK = (1 << 24) - 1
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-# The tables of a document: its own, that of its edited text, the differences to this and to the next document, and one
-# that carries the length (cell 4) and the SHA-256 digest of the edited text (cells 0 to 3) along with the cells.
-OWN, EDITED, TO_EDITED, TO_NEXT, FACTS = range(5)
+
+def _held(**columns: Column) -> Column:
+    """Columns computed once for all later uses."""
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
+
+
+def _checked(key: Column) -> Column:
+    """A digest of 64 bits: 40 of the piece's hash, and 24 that confirm them."""
+    return key.bitwiseOR(F.xxhash64(key).bitwiseAND(F.lit(_CHECK)))
 
 
 def piece_digests(text: Column) -> Column:
-    """Distinct digests of the text's words: what stands between blanks and punctuation, in texts of any length."""
-    words = F.filter(F.split(text, "[\\s.,;:!?。，、；：！？]+"), lambda w: w != "")
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    """Distinct digests of the text's pieces, by one rule for texts of any length."""
+    pieces = F.filter(F.split(text, PIECE_END), lambda p: p != "")
+    return F.transform(F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p).bitwiseAND(F.lit(~_CHECK)))), _checked)
+
+
+def _entries(digests: Column, count: Column, bits: Column) -> Column:
+    """What each digest adds to a table with 2**bits cells in each half.
+
+    The second half has the numbers -1, -2 and so on, so that halving all numbers folds a table to half its width.
+    """
+    place = lambda d, seed: F.call_function("shiftrightunsigned", F.xxhash64(d, F.lit(seed)), (64 - bits).cast("int"))
+    entry = lambda d, cell: F.struct(cell.alias("cell"), count.alias("count"), d.alias("digest"))
+    return F.flatten(F.transform(digests, lambda d: F.array(entry(d, place(d, 0)), entry(d, F.bitwise_not(place(d, 1))))))
+
+
+def _added(entries: Column) -> Column:
+    """Add up the entries of each cell, and drop cells that come out empty."""
+
+    def summed(rows: Column) -> Column:
+        first = lambda r, i: (i == 0) | (F.get(rows, i - 1)["cell"] != r["cell"])
+        starts = F.filter(F.transform(rows, lambda r, i: F.when(first(r, i), i)), lambda i: i.isNotNull())
+        return _once(starts, lambda s: F.transform(s, lambda i, n: cell(rows, i, F.coalesce(F.get(s, n + 1), F.size(rows)) - i)))
+
+    def cell(rows: Column, start: Column, size: Column) -> Column:
+        plus = lambda a, b: F.struct(a["cell"].alias("cell"), (a["count"] + b["count"]).alias("count"), a["digest"].bitwiseXOR(b["digest"]).alias("digest"))
+        return F.when(size == 1, F.get(rows, start)).otherwise(F.aggregate(F.slice(rows, start + 2, size - 1), F.get(rows, start), plus))
+
+    return F.filter(_once(F.sort_array(entries), summed), lambda c: (c["count"] != 0) | (c["digest"] != 0))
 
 
-def _cell(digest: Column, part: int, size: Column) -> Column:
-    """The digest's cell in one of the three parts of a table, each of ``size`` cells."""
-    return (part * size + F.pmod(F.shiftrightunsigned(digest, 21 * part), size)).cast("int")
+def sketch(digests: Column) -> Column:
+    """The sketch of a text: ``bits``, the binary logarithm of its width, ``pieces``, their number, and the ``cells`` in use."""
+    bits = F.ceil(F.log2(F.greatest(F.size(digests), F.lit(1)))).cast("int") + ROOM
+    return F.struct(bits.alias("bits"), F.size(digests).alias("pieces"), _added(_entries(digests, F.lit(1), bits)).alias("cells"))
 
 
-def _added(cells: DataFrame) -> DataFrame:
-    """Add up what falls into the same cell, and drop cells that come out empty."""
-    sums = [F.sum("count").alias("count"), F.bit_xor("digest").alias("digest"), F.bit_xor("sum").alias("sum")]
-    return cells.groupBy("doc_id", "mark", "table", "size", "cell").agg(*sums).filter("count != 0 or digest != 0")
+def _folded(of: Column, bits: Column, sign: int) -> Column:
+    """The sketch's cells in a table of 2**bits cells, counted with ``sign``."""
+    narrow = lambda c: F.call_function("shiftright", c["cell"], of["bits"] - bits)
+    return F.transform(of["cells"], lambda c: F.struct(narrow(c).alias("cell"), (sign * c["count"]).alias("count"), c["digest"].alias("digest")))
 
 
-def _peeled(cells: DataFrame, part: int) -> DataFrame:
-    """Take out each digest that is alone in its cell in one part of a difference.
+def _peeled(cells: Column, bits: Column) -> Column:
+    """Take digests out of a difference until none is alone in its cell: the cells left, and how many were found by sign.
 
-    Cells -1 and -2 count the digests of the first and of the second text. Every digest has one cell in each part, so
-    none is taken out twice.
+    All digests of one half combine to 0 with those found once none is left, so the cells need not be worked out again to
+    see that they are empty.
     """
-    entry = lambda cell, count, digest, sum_: F.struct(cell.alias("cell"), count.alias("count"), digest.alias("digest"), sum_.alias("sum"))
-    same = entry(F.col("cell"), F.col("count"), F.col("digest"), F.col("sum"))
-    removed = [entry(_cell(F.col("digest"), p, F.col("size")), -F.col("count"), F.col("digest"), F.col("sum")) for p in range(3)]
-    tally = entry(F.when(F.col("count") > 0, -1).otherwise(-2), F.lit(1).cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long"))
-    alone = F.col("table").isin(TO_EDITED, TO_NEXT) & (F.floor(F.col("cell") / F.col("size")) == part) & (F.abs("count") == 1) & (F.xxhash64("digest") == F.col("sum"))
-    return _added(cells.select("doc_id", "mark", "table", "size", F.inline(F.when(alone, F.array(same, *removed, tally)).otherwise(F.array(same)))))
+    state = lambda cells, plus, minus, going: F.struct(cells.alias("cells"), plus.alias("plus"), minus.alias("minus"), going.alias("going"))
+    single = lambda c: (F.abs(c["count"]) == 1) & (_checked(c["digest"].bitwiseAND(F.lit(~_CHECK))) == c["digest"])
+    of_sign = lambda cells, sign: F.array_distinct(F.transform(F.filter(cells, lambda c: c["count"] == sign), lambda c: c["digest"]))
 
+    def turn(s: Column, alone: Column, plus: Column, minus: Column) -> Column:
+        whole = F.aggregate(s["cells"], F.lit(0).cast("long"), lambda x, c: F.when(c["cell"] >= 0, x.bitwiseXOR(c["digest"])).otherwise(x))
+        rest = F.aggregate(F.concat(plus, minus), whole, lambda x, d: x.bitwiseXOR(d))
+        removed = _added(F.concat(s["cells"], _entries(plus, F.lit(-1), bits), _entries(minus, F.lit(1), bits)))
+        return state(F.when(rest == 0, F.slice(s["cells"], 1, 0)).otherwise(removed), s["plus"] + F.size(plus), s["minus"] + F.size(minus), F.size(alone) > 0)
 
-def _compared(texts: DataFrame, order: DataFrame, room: float) -> DataFrame:
-    """Fingerprint each document in ``order`` and its edited text, and compare it with this and with the next document.
+    def step(s: Column, _: Column) -> Column:
+        found = lambda alone: _once(F.struct(of_sign(alone, 1).alias("plus"), of_sign(alone, -1).alias("minus")), lambda f: turn(s, alone, f["plus"], f["minus"]))
+        return F.when(s["going"] & (F.size(s["cells"]) > 0), _once(F.filter(s["cells"], single), found)).otherwise(s)
 
-    The tables have ``room`` cells for each digest that they are expected to hold. ``left`` counts the cells that
-    could not be resolved.
+    return F.aggregate(F.sequence(F.lit(1), F.lit(TURNS)), state(cells, F.lit(0), F.lit(0), F.lit(True)), step)
+
+
+def likeness(a: Column, b: Column, a_digests: Column, b_digests: Column) -> Column:
+    """The share of common pieces in all pieces of two texts, from their sketches; 1 if neither has any.
+
+    The digests are there to fill wider tables when the difference of the sketches can't be resolved.
     """
-    part = lambda text, size: F.expr(f"left({text}, cast({size} as int))")
-    to_next = order.select(F.col("next_id").alias("doc_id"), F.col("next_mark").alias("mark"), F.struct("doc_id", "mark", "n_chars").alias("of"))
-    after = texts.join(to_next, ["doc_id", "mark"]).select("of.*", part("text", "of.n_chars div 4").alias("head"), piece_digests(F.col("text")).alias("c"))
-    both = texts.join(after, ["doc_id", "mark"]).withColumn("edited", F.concat(part("text", "n_chars - n_chars div 4"), "head"))
-    digests = F.struct("n_chars", F.sha2("edited", 256).alias("sha"), piece_digests(F.col("text")).alias("a"), piece_digests(F.col("edited")).alias("b"), "c")
-    rows = both.select("doc_id", "mark", F.inline(F.array(digests)))
-
-    wide = lambda expected: (F.ceil(expected * room / 3) + SPARE).cast("int")
-    edit, next_ = wide((F.size("a") + F.size("b")) / 4), wide(F.size("a") + F.size("c"))
-    few = F.lit(CELLS)
-    put = [("a", 1, OWN, few), ("b", 1, EDITED, few), ("a", 1, TO_EDITED, edit), ("b", -1, TO_EDITED, edit), ("a", 1, TO_NEXT, next_), ("c", -1, TO_NEXT, next_)]
-    entry = lambda table, size, count, digest, cells: F.struct(
-        F.lit(table).alias("table"), size.alias("size"), F.lit(count).cast("long").alias("count"), digest.alias("digest"), cells.alias("cells")
-    )
-    placed = lambda digest, size: F.array(*[_cell(digest, p, size) for p in range(3)])
-
-    def entered(of: str, count: int, table: int, size: Column) -> Column:
-        return F.transform(of, lambda d: entry(table, size, count, d, placed(d, size)))
-
-    sha = [F.conv(F.substring("sha", 16 * i + 1, 16), 16, -10).cast("long") for i in range(4)]
-    facts = [entry(FACTS, few, 0, x, F.array(F.lit(i))) for i, x in enumerate(sha)]
-    facts.append(entry(FACTS, few, 0, F.col("n_chars").cast("long"), F.array(F.lit(4))))
-    entries = rows.select("doc_id", "mark", F.inline(F.flatten(F.array(*[entered(*x) for x in put], F.array(*facts)))))
-    cells = _added(entries.select("doc_id", "mark", "table", "size", "count", "digest", F.xxhash64("digest").alias("sum"), F.explode("cells").alias("cell")))
-    for turn in range(TURNS):
-        cells = _peeled(cells, turn % 3)
-
-    where = lambda table, test: (F.col("table") == table) & test
-    value = lambda name, test: F.coalesce(F.sum(F.when(test, F.col(name))), F.lit(0))
-    sketch = lambda table: F.collect_list(F.when(F.col("table") == table, F.struct("cell", "count", "digest", "sum")))
-    found = {f"{sign}_{t}": value("count", where(t, F.col("cell") == cell)) for t in (TO_EDITED, TO_NEXT) for sign, cell in (("plus", -1), ("minus", -2))}
-    return cells.groupBy("doc_id", "mark").agg(
-        *[value("digest", where(FACTS, F.col("cell") == i)).alias(f"sha_{i}") for i in range(4)],
-        value("digest", where(FACTS, F.col("cell") == 4)).alias("n_chars"),
-        sketch(OWN).alias("own"),
-        sketch(EDITED).alias("edited"),
-        F.floor(value("count", F.col("table") == OWN) / 3).alias("pieces"),
-        *[total.alias(name) for name, total in found.items()],
-        F.count(F.when(F.col("table").isin(TO_EDITED, TO_NEXT) & (F.col("cell") >= 0), 1)).alias("left"),
-    )
+    outcome = lambda left, plus, minus: F.struct(left.alias("left"), plus.alias("plus"), minus.alias("minus"))
+
+    def tried(attempt: Column) -> Column:
+        bits = F.when(attempt == 0, F.least(a["bits"], b["bits"])).otherwise(F.least(F.greatest(a["bits"], b["bits"]) + WIDER * attempt, F.lit(MOST)))
+        anew = lambda bits: F.concat(_entries(a_digests, F.lit(1), bits), _entries(b_digests, F.lit(-1), bits))
+        stored = lambda bits: F.concat(_folded(a, bits, 1), _folded(b, bits, -1))
+        entries = lambda bits: F.when(attempt == 0, stored(bits)).otherwise(anew(bits))
+        return _once(bits, lambda w: _once(_peeled(_added(entries(w)), w), lambda s: outcome(F.size(s["cells"]), s["plus"], s["minus"])))
+
+    attempts = F.sequence(F.lit(0), F.lit(MOST // WIDER))
+    found = F.aggregate(attempts, outcome(F.lit(1), F.lit(0), F.lit(0)), lambda s, n: F.when(s["left"] == 0, s).otherwise(tried(n)))
+    return _once(found, lambda f: F.when(a["pieces"] + f["minus"] == 0, 1.0).otherwise((a["pieces"] - f["plus"]) / (a["pieces"] + f["minus"])))
+
+
+def as_text(of: Column) -> Column:
+    """A sketch as a string: its bits, then number, count and digest (in hex) of each cell."""
+    cell = lambda c: F.concat_ws(":", c["cell"], c["count"], F.hex(c["digest"]))
+    return F.concat_ws(";", of["bits"], F.array_join(F.transform(of["cells"], cell), ","))
 
 
 def edit_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and an edited version of it, and say how alike it is to this and to the next document.
 
     The edited text replaces the last quarter of the characters by the first as many of the next document by doc_id;
-    the first document follows the last. A fingerprint lists the cells of the text's table (cell, count, digests,
-    checksums), so equal texts have equal ones. Likeness is the share of common words in all words of both texts, 1
-    if neither has any. Null texts count as empty. Rows without a doc_id are left out, and rows that repeat a doc_id and
-    text count once.
+    the first document follows the last. Fingerprints are sketches written by ``as_text``, so equal texts have equal ones, and
+    likeness can be had from them alone. Null texts count as empty. Rows without a doc_id are left out, and rows that repeat a
+    doc_id and text count once.
     """
-    spark = docs.sparkSession
     texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("mark", F.xxhash64("text"))
     ids = texts.select("doc_id", "mark", F.length("text").alias("n_chars")).distinct()
     placed = with_global_position(ids, [F.col("doc_id"), F.col("mark")])
     following = placed.select(F.col("doc_id").alias("next_id"), F.col("mark").alias("next_mark"), F.col("pos").alias("next_pos"))
     order = placed.join(following, F.col("pos") % max(1, placed.count()) + 1 == F.col("next_pos")).drop("pos", "next_pos")
-    parts = SPLIT * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = texts.repartition(parts, "doc_id", "mark").dropDuplicates(["doc_id", "mark"])
-    folder, room, done, todo = run_dir(spark, "fingerprints"), ROOM, [], order
-    while True:
-        path = f"{folder}/room={room:g}"
-        _compared(texts, todo, room).write.parquet(path)
-        tried = spark.read.parquet(path)
-        done.append(tried.filter("left = 0"))
-        failed = tried.filter("left > 0").select("doc_id", "mark")
-        if failed.isEmpty():
-            break
-        todo, room = order.join(failed, ["doc_id", "mark"], "left_semi"), 2 * room
-    result = done[0]
-    for more in done[1:]:
-        result = result.unionByName(more)
-    text = lambda cells: F.array_join(F.transform(F.array_sort(cells), lambda c: F.concat_ws(":", c["cell"], c["count"], F.lower(F.hex(c["digest"])), F.lower(F.hex(c["sum"])))), ",")
-    common = lambda t: F.col("pieces") - F.col(f"plus_{t}")
-    union = lambda t: F.col("pieces") + F.col(f"minus_{t}")
-    alike = lambda t: F.when(union(t) == 0, 1.0).otherwise(common(t) / union(t))
-    return result.select(
+
+    part = lambda text, size: F.expr(f"left({text}, cast({size} as int))")
+    to_next = order.select(F.col("next_id").alias("doc_id"), F.col("next_mark").alias("mark"), F.struct("doc_id", "mark", "n_chars").alias("of"))
+    after = texts.join(to_next, ["doc_id", "mark"]).select("of.*", part("text", "of.n_chars div 4").alias("head"), piece_digests(F.col("text")).alias("c"))
+    both = texts.join(after.repartition(parts, "doc_id", "mark"), ["doc_id", "mark"])
+    both = both.select("doc_id", "n_chars", "text", "c", _held(edited=F.concat(part("text", "n_chars - n_chars div 4"), F.col("head"))))
+    digests = both.select("doc_id", "n_chars", "c", _held(edited_sha256=F.sha2("edited", 256), a=piece_digests(F.col("text")), b=piece_digests(F.col("edited"))))
+    a, b, c = F.col("a"), F.col("b"), F.col("c")
+    sketches = digests.select("*", _held(own=sketch(a), edited=sketch(b), after=sketch(c)))
+    return sketches.select(
         "doc_id",
         "n_chars",
-        F.lower(F.concat(*[F.lpad(F.hex(f"sha_{i}"), 16, "0") for i in range(4)])).alias("edited_sha256"),
-        text("own").alias("fingerprint"),
-        text("edited").alias("edited_fingerprint"),
-        alike(TO_EDITED).alias("near_edited"),
-        alike(TO_NEXT).alias("near_next"),
+        "edited_sha256",
+        as_text(F.col("own")).alias("fingerprint"),
+        as_text(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edited"), a, b).alias("near_edited"),
+        likeness(F.col("own"), F.col("after"), a, c).alias("near_next"),
     )
 
 
