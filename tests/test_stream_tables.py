@@ -6,9 +6,11 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import norm
 from tidings.functions.payload import parse_message
+from tidings.plans import dashboard, streams
 from tidings.plans.message_log import backfill_index_extractive
-from tidings.sources.tables import read_table
+from tidings.sources.tables import read_index, read_table, stream_stored_table
 
 
 @pytest.fixture()
@@ -39,3 +41,31 @@ def test_backfill_sees_a_grown_table(spark, folder_table):
 def test_payload_blanks_and_quotes(spark, text, corrupt):
     row = spark.createDataFrame([(text,)], "value string").select(parse_message(F.col("value")).alias("m")).first()
     assert row.m.corrupt is corrupt
+
+
+@pytest.fixture()
+def many_files(spark, sf0001, scratch_dir):
+    """The index as a folder of eight small files."""
+    read_index(spark, sf0001).repartition(8).write.parquet(f"{scratch_dir}/tables/message_index.parquet")
+    return f"{scratch_dir}/tables"
+
+
+def as_set(df):
+    return {tuple(norm(v) for v in r) for r in df.collect()}
+
+
+def test_summary_table_is_not_refreshed_for_every_small_file(spark, many_files, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streams, "run_dir", lambda spark, job: f"{scratch_dir}/{job}")
+    found = as_set(streams.live_summary_table(spark, many_files))
+    assert found == as_set(dashboard.summary_table(spark, many_files))
+    assert len(os.listdir(f"{scratch_dir}/live-table/panel")) == 1
+
+
+def test_micro_batches_are_bounded_by_size(spark, many_files, scratch_dir):
+    folder = f"{many_files}/message_index.parquet"
+    largest = max(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder))
+    sizes = []
+    stream = stream_stored_table(spark, many_files, "message_index", max_bytes=3 * largest)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert 1 < len(sizes) < 8 and sum(sizes) == read_index(spark, many_files).count()
