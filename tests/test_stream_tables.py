@@ -69,3 +69,11 @@ def test_micro_batches_are_bounded_by_size(spark, many_files, scratch_dir):
     writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     assert 1 < len(sizes) < 8 and sum(sizes) == read_index(spark, many_files).count()
+
+
+def test_outbox_state_is_not_committed_for_every_small_file(spark, many_files, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streams, "run_dir", lambda spark, job: f"{scratch_dir}/{job}")
+    found = streams.stream_reply_outbox(spark, many_files).select("chat_id", "reply_to_message_id").collect()
+    keys = read_index(spark, many_files).select("id_chat", "id_message").dropna().distinct()
+    assert len(found) == len(set(found)) and set(found) == {tuple(r) for r in keys.collect()}
+    assert [f for f in os.listdir(f"{scratch_dir}/outbox/checkpoint/commits") if f.isdigit()] == ["0"]
