@@ -77,3 +77,10 @@ def test_outbox_state_is_not_committed_for_every_small_file(spark, many_files, s
     keys = read_index(spark, many_files).select("id_chat", "id_message").dropna().distinct()
     assert len(found) == len(set(found)) and set(found) == {tuple(r) for r in keys.collect()}
     assert [f for f in os.listdir(f"{scratch_dir}/outbox/checkpoint/commits") if f.isdigit()] == ["0"]
+
+
+def test_length_panel_is_not_refreshed_for_every_small_file(spark, many_files, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streams, "run_dir", lambda spark, job: f"{scratch_dir}/{job}")
+    found = as_set(streams.live_length_comparison(spark, many_files))
+    assert found == as_set(dashboard.length_comparison(spark, many_files))
+    assert len(os.listdir(f"{scratch_dir}/live-lengths/panel")) == 1
