@@ -84,3 +84,10 @@ def test_length_panel_is_not_refreshed_for_every_small_file(spark, many_files, s
     found = as_set(streams.live_length_comparison(spark, many_files))
     assert found == as_set(dashboard.length_comparison(spark, many_files))
     assert len(os.listdir(f"{scratch_dir}/live-lengths/panel")) == 1
+
+
+def test_term_panel_is_not_refreshed_for_every_small_file(spark, many_files, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streams, "run_dir", lambda spark, job: f"{scratch_dir}/{job}")
+    found = as_set(streams.live_summary_term_frequency(spark, many_files))
+    assert found == as_set(dashboard.summary_term_frequency(spark, many_files))
+    assert len(os.listdir(f"{scratch_dir}/live-terms/panel")) == 1
