@@ -11,6 +11,7 @@ from tests.test_streaming import rows
 from tidings.functions.text import STOP_WORDS
 from tidings.operators.digest import chat_digest
 from tidings.operators.search import search, write_search_index
+from tidings.operators import topics
 from tidings.operators.topics import message_topics
 from tidings.plans import index_reports, message_log
 from tidings.schemas import INDEX_COLUMNS, INDEX_SCHEMA
@@ -114,6 +115,22 @@ def test_topics_of_few_messages(spark):
     assert message_topics(few.limit(0)).count() == 0
 
 
+def test_topic_steps_leave_the_terms_of_a_message_in_place(spark, sf0001, monkeypatch):
+    index = read_index(spark, sf0001)
+    kind, plans = type(index), []
+    for name in ("persist", "checkpoint"):
+        def stored(self, *args, keep=getattr(kind, name), **options):
+            if self.columns == ["id", "topic"]:
+                plans.append(self._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0])
+            return keep(self, *args, **options)
+
+        monkeypatch.setattr(kind, name, stored)
+    near = {tuple(r) for r in message_topics(index).collect()}
+    assert len(plans) > 2 and not any("Exchange hashpartitioning(id" in p for p in plans)
+    monkeypatch.setattr(topics, "BROADCAST_TERMS", 0)  # as for a vocabulary that is too large to send around
+    assert {tuple(r) for r in message_topics(index).collect()} == near
+
+
 def test_index_added_later_is_read(spark, sf0001, scratch_dir):
     stored = read_index(spark, sf0001)
     database = f"indexes_{scratch_dir[-8:].replace('-', '_')}"
